@@ -57,6 +57,14 @@ def order_listing(orders: DataFrame) -> DataFrame:
     return ranked_positions(ordered, None, "created_at", ["created_seq", "id"]).select("position", "id", "doc")
 
 
+# Reference query for the status counts, over the stored orders table.
+ORDER_STATUS_COUNTS_SQL = """
+SELECT status, rent_status, COUNT(*) AS orders
+FROM rental_orders
+GROUP BY status, rent_status
+"""
+
+
 def order_status_counts(orders: DataFrame) -> DataFrame:
     """Order counts per (status, rent_status) pair as stored."""
     return orders.groupBy("status", "rent_status").agg(F.count(F.lit(1)).alias("orders"))
