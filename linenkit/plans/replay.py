@@ -48,7 +48,7 @@ def enriched_log(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
     their plans stay small.
     """
     from linenkit.session import checkpoint_dir
-    cache_key = (id(spark), location, policy)
+    cache_key = (spark.sparkContext.applicationId, location, policy)
     if cache_key in _ENRICHED:
         return _ENRICHED[cache_key]
     checkpoint_dir(spark)
