@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 # Site limits: (hits, window in milliseconds).
 ORDER_LIMIT = (20, 600_000)
@@ -62,9 +62,15 @@ def prefix_max_before(df: DataFrame, keys: list[str], order_cols: list[str], val
 
 LABELS = [StructField("ok", BooleanType()), StructField("remaining", IntegerType()),
           StructField("retry_after", IntegerType())]
+AFTER = [StructField("_after_count", LongType()), StructField("_after_reset", LongType()),
+         StructField("_after_t", LongType())]
+STATE_SCHEMA = "key STRING, count LONG, reset LONG, latest LONG"
+# Segment marker of hits that continue a window carried in from earlier state.
+CARRIED = -(2 ** 63)
+INTERNAL = ("_key", "_seg", "_t", "_clear", "_s_count", "_s_reset")
 
 
-def _scan(limit: int, window_ms: int, has_clear: bool):
+def _scan(limit: int, window_ms: int):
     """Build the per-partition scan: rows arrive sorted by (key, segment, order)."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,16 +81,23 @@ def _scan(limit: int, window_ms: int, has_clear: bool):
             keys = pdf["_key"].tolist()
             segs = pdf["_seg"].tolist()
             times = pdf["_t"].tolist()
-            clears = pdf["_clear"].tolist() if has_clear else None
+            clears = pdf["_clear"].tolist()
+            s_counts = pdf["_s_count"].tolist()
+            s_resets = pdf["_s_reset"].tolist()
             n = len(keys)
             ok_out = [False] * n
             rem_out = [0] * n
             retry_out = [0] * n
+            after_count = [0] * n
+            after_reset = [0] * n
             for i in range(n):
                 group = (keys[i], segs[i])
                 t = times[i]
-                if group != cur or count == 0 or t > reset:
+                if group != cur:
                     cur = group
+                    carried = segs[i] == CARRIED and s_counts[i] is not None and not pd.isna(s_counts[i])
+                    count, reset = (int(s_counts[i]), int(s_resets[i])) if carried else (0, 0)
+                if count == 0 or t > reset:
                     count = 1
                     reset = t + window_ms
                 else:
@@ -95,43 +108,80 @@ def _scan(limit: int, window_ms: int, has_clear: bool):
                     rem_out[i] = limit - count
                 else:
                     retry_out[i] = max(1, -(-(reset - t) // 1000))
-                if has_clear and ok and clears[i]:
+                if ok and clears[i]:
                     count = 0
-            out = pdf.drop(columns=["_key", "_seg", "_t"] + (["_clear"] if has_clear else []))
+                after_count[i] = count
+                after_reset[i] = reset
+            out = pdf.drop(columns=list(INTERNAL))
             out["ok"] = ok_out
             out["remaining"] = pd.array(rem_out, dtype="int32")
             out["retry_after"] = pd.array(retry_out, dtype="int32")
+            out["_after_count"] = after_count
+            out["_after_reset"] = after_reset
+            out["_after_t"] = times
             yield out
 
     return scan
 
 
-def rate_limit(hits: DataFrame, key: Column, order_cols: list[str], time_ms: Column, limit: int, window_ms: int,
-               clear: Column | None = None, bounds: tuple[int, int] | None = None) -> DataFrame:
-    """Label hits with ``ok``, ``remaining`` and ``retry_after``.
+def rate_limit_with_state(hits: DataFrame, key: Column, order_cols: list[str], time_ms: Column, limit: int,
+                          window_ms: int, clear: Column | None = None, bounds: tuple[int, int] | None = None,
+                          state: DataFrame | None = None) -> DataFrame:
+    """Label hits with ``ok``, ``remaining`` and ``retry_after``, keeping each hit's state after it.
 
     ``order_cols`` give the arrival order (the first one numeric); ``time_ms``
     is the hit time in milliseconds. A late hit counts at its key's latest
     time so far. With ``clear``, an allowed hit whose flag is true deletes the
     key's window, so its next hit opens a new one. ``bounds`` (lowest order
     value, slice width) may come from a cheaper superset such as the raw log.
+    ``state`` (``key, count, reset, latest``) continues windows from an
+    earlier run, as a stream's micro-batches do; ``limiter_state`` turns the
+    result into the state for the next run.
     """
     # A NULL key is a key of its own; the marker keeps it joinable.
     df = hits.withColumn("_key", F.coalesce(key.cast("string"), F.lit("\u0000"))).withColumn(
-        "_raw_t", time_ms.cast("long"))
-    if clear is not None:
-        df = df.withColumn("_clear", F.coalesce(clear, F.lit(False)))
+        "_raw_t", time_ms.cast("long")).withColumn(
+        "_clear", F.coalesce(clear, F.lit(False)) if clear is not None else F.lit(False))
+    if state is not None:
+        carried = state.select(F.col("key").alias("_key"), F.col("count").alias("_s_count"),
+                               F.col("reset").alias("_s_reset"), F.col("latest").alias("_s_latest"))
+        df = df.join(carried, "_key", "left")
+    else:
+        df = (df.withColumn("_s_count", F.lit(None).cast("long")).withColumn("_s_reset", F.lit(None).cast("long"))
+              .withColumn("_s_latest", F.lit(None).cast("long")))
     lo, width = bounds if bounds is not None else slice_bounds(df, order_cols[0])
     df = prefix_max_before(df, ["_key"], order_cols, "_raw_t", "_prev_t", lo, width)
+    df = df.withColumn("_prev_t", F.greatest("_prev_t", "_s_latest"))
     df = df.withColumn("_t", F.greatest("_raw_t", "_prev_t"))
     # A hit more than one window after every earlier hit of its key starts a segment.
     df = df.withColumn("_starts", F.when(
         F.col("_prev_t").isNull() | (F.col("_raw_t") > F.col("_prev_t") + F.lit(window_ms)), F.col(order_cols[0])))
     df = prefix_max_before(df, ["_key"], order_cols, "_starts", "_seg", lo, width, inclusive=True)
-    df = df.drop("_raw_t", "_prev_t", "_starts")
-    schema = StructType([f for f in df.schema.fields if f.name not in ("_key", "_seg", "_t", "_clear")] + LABELS)
+    df = df.withColumn("_seg", F.coalesce(F.col("_seg").cast("long"), F.lit(CARRIED)))
+    df = df.drop("_raw_t", "_prev_t", "_starts", "_s_latest")
+    schema = StructType([f for f in df.schema.fields if f.name not in INTERNAL] + LABELS + AFTER)
     ordered = df.repartition("_key", "_seg").sortWithinPartitions("_key", "_seg", *order_cols)
-    return ordered.mapInPandas(_scan(limit, window_ms, clear is not None), schema)
+    return ordered.mapInPandas(_scan(limit, window_ms), schema)
+
+
+def limiter_state(labelled: DataFrame, key: Column, order_cols: list[str], state: DataFrame | None) -> DataFrame:
+    """Per-key limiter state after a labelled run, merged with keys the run did not touch."""
+    key_text = F.coalesce(key.cast("string"), F.lit("\u0000"))
+    after = labelled.select(key_text.alias("key"), F.struct(*order_cols).alias("_o"),
+                            F.struct(F.col("_after_count").alias("count"), F.col("_after_reset").alias("reset"),
+                                     F.col("_after_t").alias("latest")).alias("_s"))
+    new_state = after.groupBy("key").agg(F.max_by("_s", "_o").alias("_s")).select("key", "_s.*")
+    if state is not None:
+        new_state = new_state.unionByName(state.select("key", "count", "reset", "latest").join(
+            new_state.select("key"), "key", "left_anti"))
+    return new_state
+
+
+def rate_limit(hits: DataFrame, key: Column, order_cols: list[str], time_ms: Column, limit: int, window_ms: int,
+               clear: Column | None = None, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Label hits with ``ok``, ``remaining`` and ``retry_after`` (see ``rate_limit_with_state``)."""
+    labelled = rate_limit_with_state(hits, key, order_cols, time_ms, limit, window_ms, clear, bounds)
+    return labelled.drop("_after_count", "_after_reset", "_after_t")
 
 
 def millis(ts: Column) -> Column:

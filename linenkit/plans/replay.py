@@ -13,7 +13,7 @@ Each job returns DataFrames; ``write_*`` helpers persist new table snapshots.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +40,9 @@ def _with_client(df: DataFrame) -> DataFrame:
 _ENRICHED: dict = {}
 
 
-def enriched_log(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
-    """Distinct requests to the three handlers with client, path, write access and body checks.
-
-    Computed once and checkpointed to the cluster's checkpoint folder, so the
-    order, review and store replays share one pass over the raw log and
-    their plans stay small.
-    """
-    from linenkit.session import checkpoint_dir
-    cache_key = (spark.sparkContext.applicationId, location, policy)
-    if cache_key in _ENRICHED:
-        return _ENRICHED[cache_key]
-    checkpoint_dir(spark)
-    log = _with_client(requests(spark, location)).withColumn("path", url_path("url"))
+def enrich_requests(log: DataFrame, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """Distinct requests to the three handlers with client, path, write access and body checks."""
+    log = _with_client(log).withColumn("path", url_path("url"))
     log = log.filter(F.col("path").isin("/api/orders", "/api/feedback", "/api/admin-store"))
     log = A.with_access(log, policy).withColumnRenamed("write", "allowed")
     writes = F.col("method").isin("POST", "PUT")
@@ -61,35 +51,71 @@ def enriched_log(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
         "parsed", F.when(writes, F.col("parsed")))
     keep = ["seq", "ts", "method", "url", "path", "route", "client", "body", "allowed", "length", "parsed",
             "json_type", "parse_reason"]
-    out = log.select(*keep).checkpoint(eager=True)
+    return log.select(*keep)
+
+
+def enriched_log(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """The enriched distinct log of a table folder, checkpointed once per session.
+
+    The order, review and store replays share this one pass over the raw log,
+    and their plans stay small because they start from the checkpoint.
+    """
+    from linenkit.session import checkpoint_dir
+    cache_key = (spark.sparkContext.applicationId, location, policy)
+    if cache_key in _ENRICHED:
+        return _ENRICHED[cache_key]
+    checkpoint_dir(spark)
+    out = enrich_requests(requests(spark, location), policy).checkpoint(eager=True)
     _ENRICHED[cache_key] = out
     return out
 
 
-def _route_requests(spark: SparkSession, location: str, path: str) -> DataFrame:
-    return enriched_log(spark, location).filter(F.col("path") == path)
+@dataclass
+class ReplayInput:
+    """What a replay starts from: the enriched log, the stored tables and limiter state per scope."""
+
+    enriched: DataFrame
+    orders: DataFrame
+    feedback: DataFrame
+    store: DataFrame
+    bounds: tuple[int, int]
+    limiter: dict = field(default_factory=dict)
+
+
+def replay_input(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> ReplayInput:
+    return ReplayInput(enriched=enriched_log(spark, location, policy),
+                       orders=read_table(spark, location, "rental_orders"),
+                       feedback=read_table(spark, location, "feedback"),
+                       store=read_table(spark, location, "admin_store"),
+                       bounds=log_bounds(spark, location))
+
 
+def _route(inp: ReplayInput, path: str) -> DataFrame:
+    return inp.enriched.filter(F.col("path") == path)
 
-def _limited_intake(spark: SparkSession, location: str, path: str, scope: str, limit: tuple[int, int]) -> DataFrame:
+
+def _limited_intake(inp: ReplayInput, path: str, scope: str, limit: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     """Public POSTs of a route: size check and parsing, then the limiter over parsed ones.
 
     Returns one row per request with ``stage_reason`` (parse or limiter
     outcome, NULL when the request reaches cleaning), ``retry_after`` and, for
     requests that reach cleaning, the parsed body again.
     """
-    parsed = _route_requests(spark, location, path).filter(F.col("method") == "POST")
+    parsed = _route(inp, path).filter(F.col("method") == "POST")
     if path == "/api/orders":
         parsed = parsed.filter(F.col("json_type").isNull() | (F.col("json_type") != "array"))
     failed = parsed.filter(F.col("parse_reason").isNotNull()).select(
         "seq", "ts", "client", F.col("parse_reason").alias("stage_reason"), F.lit(0).alias("retry_after"),
         F.lit(False).alias("hit"))
     hits = parsed.filter(F.col("parse_reason").isNull()).select("seq", "ts", "client")
-    labelled = T.rate_limit(hits, F.concat(F.lit(f"{scope}:"), F.col("client")), ["seq"], F.unix_millis("ts"),
-                            limit[0], limit[1], bounds=log_bounds(spark, location)).checkpoint(eager=True)
+    key = F.concat(F.lit(f"{scope}:"), F.col("client"))
+    labelled = T.rate_limit_with_state(hits, key, ["seq"], F.unix_millis("ts"), limit[0], limit[1],
+                                       bounds=inp.bounds, state=inp.limiter.get(scope)).checkpoint(eager=True)
+    state = T.limiter_state(labelled, key, ["seq"], inp.limiter.get(scope))
     limited = labelled.select("seq", "ts", "client", F.when(~F.col("ok"), F.lit("too many requests")).alias(
         "stage_reason"), F.when(~F.col("ok"), F.col("retry_after")).otherwise(F.lit(0)).alias("retry_after"),
         F.lit(True).alias("hit"))
-    return failed.unionByName(limited)
+    return failed.unionByName(limited), state
 
 
 def _presence(events: DataFrame, bounds: tuple[int, int], changes: Column) -> DataFrame:
@@ -114,10 +140,11 @@ class OrderReplay:
     deletion: DataFrame
     events: DataFrame
     table: DataFrame
+    limiter: DataFrame
 
 
-def _delete_requests(spark: SparkSession, location: str, path: str, policy: A.AccessPolicy) -> DataFrame:
-    dels = _route_requests(spark, location, path).filter(F.col("method") == "DELETE")
+def _delete_requests(inp: ReplayInput, path: str) -> DataFrame:
+    dels = _route(inp, path).filter(F.col("method") == "DELETE")
     dels = dels.withColumn("id", query_param("url", "id"))
     outcome = (F.when(~F.col("allowed"), F.lit("unauthorized"))
                .when(F.col("id").isNull() | (F.col("id") == "") | (utf16_length("id") > I.MAX_ID), F.lit("id required"))
@@ -126,12 +153,16 @@ def _delete_requests(spark: SparkSession, location: str, path: str, policy: A.Ac
 
 
 def order_replay(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> OrderReplay:
-    bounds = log_bounds(spark, location)
+    return replay_orders(replay_input(spark, location, policy))
+
+
+def replay_orders(inp: ReplayInput) -> OrderReplay:
+    bounds = inp.bounds
     lo = bounds[0]
     # Public single orders.
-    staged = _limited_intake(spark, location, "/api/orders", "order", T.ORDER_LIMIT)
+    staged, limiter = _limited_intake(inp, "/api/orders", "order", T.ORDER_LIMIT)
     passed = staged.filter(F.col("hit") & F.col("stage_reason").isNull()).select("seq")
-    reach = I.public_order_clean(_route_requests(spark, location, "/api/orders").join(passed, "seq"))
+    reach = I.public_order_clean(_route(inp, "/api/orders").join(passed, "seq"))
     cleaned = reach.select("seq", "ts", "client", "id", "channel", "reject_reason",
                            F.to_json("clean_doc").alias("doc")).checkpoint(eager=True)
     stopped = staged.filter(F.col("stage_reason").isNotNull()).select(
@@ -139,7 +170,7 @@ def order_replay(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
         F.col("stage_reason").alias("reject_reason"), F.lit(None).cast("string").alias("doc"), "retry_after")
     intake = cleaned.withColumn("retry_after", F.lit(0)).unionByName(stopped)
     # Admin bulk sync.
-    bulk_req = _route_requests(spark, location, "/api/orders").filter(F.col("method") == "POST")
+    bulk_req = _route(inp, "/api/orders").filter(F.col("method") == "POST")
     bulk_req = bulk_req.filter(F.col("json_type") == "array")
     bulk_req = bulk_req.withColumn("too_many", F.size(F.try_variant_get("parsed", "$", "array<variant>"))
                                    > I.MAX_BULK_ITEMS)
@@ -156,9 +187,9 @@ def order_replay(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
         "seq", "ts", "client", "outcome", F.coalesce("count", F.lit(0)).alias("count"),
         F.coalesce("skipped", F.lit(0)).alias("skipped"))
     # Admin deletions.
-    deletion_req = _delete_requests(spark, location, "/api/orders", policy)
+    deletion_req = _delete_requests(inp, "/api/orders")
     # Presence events.
-    init = read_table(spark, location, "rental_orders").select(
+    init = inp.orders.select(
         "id", F.lit(lo - 1).cast("long").alias("seq"), F.lit(0).alias("pos"), F.lit("init").alias("kind"),
         F.col("created_at").alias("ts"), "data", "order_no", "status", "rent_status", "created_at", "updated_at",
         "created_seq")
@@ -195,7 +226,7 @@ def order_replay(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
     deletion = deletion_req.select("seq", "ts", "client", "id", "outcome").join(deleted, "seq", "left").withColumn(
         "deleted", F.coalesce("deleted", F.lit(False)))
     table = _final_orders(events)
-    return OrderReplay(intake=intake, bulk=bulk, deletion=deletion, events=events, table=table)
+    return OrderReplay(intake=intake, bulk=bulk, deletion=deletion, events=events, table=table, limiter=limiter)
 
 
 def _final_orders(events: DataFrame) -> DataFrame:
@@ -255,14 +286,19 @@ class FeedbackReplay:
     deletion: DataFrame
     events: DataFrame
     table: DataFrame
+    limiter: DataFrame
 
 
 def feedback_replay(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> FeedbackReplay:
-    bounds = log_bounds(spark, location)
+    return replay_feedback(replay_input(spark, location, policy))
+
+
+def replay_feedback(inp: ReplayInput) -> FeedbackReplay:
+    bounds = inp.bounds
     lo = bounds[0]
-    staged = _limited_intake(spark, location, "/api/feedback", "feedback", T.FEEDBACK_LIMIT)
+    staged, limiter = _limited_intake(inp, "/api/feedback", "feedback", T.FEEDBACK_LIMIT)
     passed = staged.filter(F.col("hit") & F.col("stage_reason").isNull()).select("seq")
-    reach = I.feedback_clean(_route_requests(spark, location, "/api/feedback").join(passed, "seq"))
+    reach = I.feedback_clean(_route(inp, "/api/feedback").join(passed, "seq"))
     cleaned = reach.select("seq", "ts", "client", "id", "type", "reject_reason",
                            F.to_json("clean_doc").alias("doc")).checkpoint(eager=True)
     stopped = staged.filter(F.col("stage_reason").isNotNull()).select(
@@ -270,7 +306,7 @@ def feedback_replay(spark: SparkSession, location: str, policy: A.AccessPolicy =
         F.col("stage_reason").alias("reject_reason"), F.lit(None).cast("string").alias("doc"), "retry_after")
     intake = cleaned.withColumn("retry_after", F.lit(0)).unionByName(stopped)
     # Moderation.
-    puts = _route_requests(spark, location, "/api/feedback").filter(F.col("method") == "PUT")
+    puts = _route(inp, "/api/feedback").filter(F.col("method") == "PUT")
     id_v = vfield("parsed", "id")
     puts = puts.withColumn("_id", F.when(F.col("json_type") == "object", id_v)).withColumn("_id_t", vtype("_id"))
     id_text = F.when(F.col("_id_t").isNull() | (F.col("_id_t") == "null"), F.lit("")).otherwise(
@@ -283,8 +319,8 @@ def feedback_replay(spark: SparkSession, location: str, policy: A.AccessPolicy =
                   .when(F.col("parse_reason").isNotNull(), F.col("parse_reason"))
                   .when((F.col("id_text") == "") | (utf16_length("id_text") > I.MAX_ID), F.lit("id required")))
     puts = puts.withColumn("stage_reason", mod_reason)
-    deletion_req = _delete_requests(spark, location, "/api/feedback", policy)
-    init = read_table(spark, location, "feedback").select(
+    deletion_req = _delete_requests(inp, "/api/feedback")
+    init = inp.feedback.select(
         "id", F.lit(lo - 1).cast("long").alias("seq"), F.lit(0).alias("pos"), F.lit("init").alias("kind"),
         F.col("created_at").alias("ts"), "data", "type", "created_at", "created_seq",
         F.lit(None).cast("boolean").alias("hide"))
@@ -326,7 +362,7 @@ def feedback_replay(spark: SparkSession, location: str, policy: A.AccessPolicy =
     deletion = deletion_req.select("seq", "ts", "client", "id", "outcome").join(deleted, "seq", "left").withColumn(
         "deleted", F.coalesce("deleted", F.lit(False)))
     return FeedbackReplay(intake=intake, moderation=moderation, deletion=deletion, events=events,
-                          table=_final_feedback(events))
+                          table=_final_feedback(events), limiter=limiter)
 
 
 def _final_feedback(events: DataFrame) -> DataFrame:
@@ -411,7 +447,11 @@ def limit_denials_daily(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- store
 
 def store_sync_frame(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
-    writes = _route_requests(spark, location, "/api/admin-store").filter(F.col("method").isin("PUT", "POST"))
+    return sync_store_writes(replay_input(spark, location, policy))
+
+
+def sync_store_writes(inp: ReplayInput) -> DataFrame:
+    writes = _route(inp, "/api/admin-store").filter(F.col("method").isin("PUT", "POST"))
     checked = I.store_write_validate(writes)
     empty = F.array().cast("array<string>")
     outcome = (F.when(~F.col("allowed"), F.lit("unauthorized"))
