@@ -214,3 +214,40 @@ def store_write_validate(spark: SparkSession, location: str) -> DataFrame:
                                        & (url_path("url") == "/api/admin-store")))
     writes = writes.filter(F.col("json_type").isNotNull())
     return I.store_write_validate(writes).select("seq", "outcome", "accepted")
+
+
+def photo_lookup(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """Answer full-size photo requests against the stored feedback table.
+
+    Non-admins only see photos of visible reviews; a missing row, a row they may
+    not see and an invalid image all answer 'not found'.
+    """
+    from linenkit.functions.jsonval import as_array, is_json_true, js_number_of_text, vfield, with_fields
+    from linenkit.functions.text import utf16_length
+    from linenkit.operators.documents import with_decoded
+    from linenkit.operators.reviews import MAX_PHOTO_LEN, SATISFACTION, full_image, is_data_url
+    from linenkit.functions.http import query_param as qp
+
+    log = requests(spark, location)
+    gets = log.filter((F.col("method") == "GET") & (url_path("url") == "/api/feedback")
+                      & F.coalesce(qp("url", "photo") == "1", F.lit(False)))
+    gets = A.with_access(gets, policy)
+    i_text = qp("url", "i")
+    i_num = F.when(i_text.isNull(), F.lit(0.0)).otherwise(js_number_of_text(i_text))
+    gets = gets.select("seq", F.coalesce(qp("url", "id"), F.lit("")).alias("id"), i_num.alias("_i"), "read")
+    valid_i = (F.col("_i") == F.floor("_i")) & (F.col("_i") >= 0) & (F.col("_i") <= 2)
+    bad = (F.col("id") == "") | (utf16_length("id") > 64) | ~F.coalesce(valid_i, F.lit(False))
+    gets = gets.withColumn("bad", bad).withColumn("i", F.when(~F.col("bad"), F.col("_i").cast("int")))
+    fb = with_fields(with_decoded(read_table(spark, location, "feedback")).filter("decoded_ok"), "doc",
+                     ["hidden", "photos"])
+    fb = fb.select("id", ((F.col("type") == SATISFACTION) & ~is_json_true("f_hidden", "f_hidden_t")).alias("visible"),
+                   as_array("f_photos").alias("photos"), F.lit(True).alias("found"))
+    joined = gets.join(fb, "id", "left")
+    entry = F.get(F.col("photos"), F.col("i"))
+    src = full_image(entry)
+    allowed = F.col("found").isNotNull() & (F.col("read") | F.col("visible"))
+    ok_src = is_data_url(src, MAX_PHOTO_LEN)
+    outcome = (F.when(F.col("bad"), F.lit("bad request"))
+               .when(~F.coalesce(allowed, F.lit(False)), F.lit("not found"))
+               .when(~ok_src, F.lit("not found")).otherwise(F.lit("ok")))
+    return joined.select("seq", "id", "i", outcome.alias("outcome"), F.when(outcome == "ok", src).alias("src"))
