@@ -258,4 +258,47 @@ def with_decoded_json(df, data_col: str = "data"):
         "doc", G.when(G.col("was_string"), inner).otherwise(G.col("_outer")))
     df = df.withColumn("decoded_ok", G.col("_outer").isNotNull() & (~G.col("was_string") | G.col("doc").isNotNull()))
     df = df.withColumn("doc_t", G.when(G.col("was_string"), vtype(G.col("doc"))).otherwise(G.col("_outer_t")))
-    return df.drop("_outer", "_outer_t")
+    from linenkit.functions.scan import fence
+    return fence(df.drop("_outer", "_outer_t"), ["doc", "doc_t", "was_string", "decoded_ok"])
+
+
+def with_js_numbers(df, fields: dict):
+    """Add JavaScript ``Number()`` of several variant columns, one small projection per step.
+
+    ``fields`` maps an output name to ``(value_column, type_column)``. The
+    same rules as ``js_number`` apply; splitting the work into steps keeps
+    each generated method small enough to compile, which matters when many
+    fields are read at once.
+    """
+    from pyspark.sql import functions as G
+    step1 = []
+    for out, (v, t) in fields.items():
+        v, t = G.col(v), G.col(t)
+        is_arr = G.coalesce(t == "array", G.lit(False))
+        arr = as_array(v)
+        step1 += [G.when(is_arr, G.get(arr, 0)).otherwise(v).alias(f"_ev_{out}"),
+                  G.when(is_arr, G.size(arr)).alias(f"_n_{out}")]
+    df = df.select("*", *step1)
+    df = df.select("*", *[G.when(G.col(f"_n_{out}").isNotNull(), vtype(f"_ev_{out}")).otherwise(G.col(t))
+                          .alias(f"_et_{out}") for out, (_, t) in fields.items()])
+    df = df.select("*", *[G.when(G.col(f"_et_{out}") == "string",
+                                 js_trim(G.try_variant_get(f"_ev_{out}", "$", "string"))).alias(f"_s_{out}")
+                          for out in fields])
+    cols = []
+    for out in fields:
+        ev, et, n, s = (G.col(f"_ev_{out}"), G.col(f"_et_{out}"), G.col(f"_n_{out}"), G.col(f"_s_{out}"))
+        digits = G.substring(s, 3, 1 << 30)
+        marker = G.lower(G.substring(s, 2, 1))
+        radix = (G.when(marker == "x", G.conv(digits, 16, 10)).when(marker == "o", G.conv(digits, 8, 10))
+                 .otherwise(G.conv(digits, 2, 10))).try_cast("double")
+        text_number = (G.when(s == "", G.lit(0.0)).when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
+                       .when(s.rlike(_RADIX_TEXT), radix).otherwise(G.lit(NAN)))
+        scalar = (G.when(et.isNull(), G.lit(NAN)).when(et == "null", G.lit(0.0))
+                  .when(et == "boolean", G.when(G.try_variant_get(ev, "$", "boolean"), 1.0).otherwise(0.0))
+                  .when(et == "number", G.try_variant_get(ev, "$", "double"))
+                  .when(et == "string", text_number).otherwise(G.lit(NAN)))
+        cols.append(G.when(n == 0, G.lit(0.0))
+                    .when((n > 1) | (n.isNotNull() & et.isin("boolean", "array", "object")), G.lit(NAN))
+                    .otherwise(scalar).alias(out))
+    drop = [f"_{p}_{out}" for out in fields for p in ("ev", "n", "et", "s")]
+    return df.select("*", *cols).drop(*drop)

@@ -34,3 +34,19 @@ def ranked_positions(df: DataFrame, group_col: str | None, time_col: str, tie_co
     numbered = df.join(offsets, slice_keys, "inner")
     numbered = numbered.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
     return numbered.drop("_slice", "_offset")
+
+
+def fence(df: DataFrame, names: list[str]) -> DataFrame:
+    """Evaluate the named computed columns once, below any later filter.
+
+    Spark pushes a filter on a computed column below the projection that
+    computes it and then evaluates the expression twice: once to filter and
+    once to project. Passing the columns through a one-element ``inline``
+    (a generator) stops that pushdown, so costly values such as parsed JSON
+    are produced once per row.
+    """
+    renamed = {n: f"_fence_{n}" for n in names}
+    tmp = df.withColumnsRenamed(renamed)
+    rest = [c for c in tmp.columns if c not in renamed.values()]
+    packed = F.struct(*[F.col(f"_fence_{n}").alias(n) for n in names])
+    return tmp.select(*rest, F.inline(F.array(packed)))

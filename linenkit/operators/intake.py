@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linenkit.functions.http import route_of, url_path
 from linenkit.functions.jsonval import (as_array, as_map, js_string, js_truthy, json_type_of_text, parse_strict,
                                         vfield, vtype)
+from linenkit.functions.scan import fence
 from linenkit.functions.text import js_trim, utf16_is_cut, utf16_left, utf16_length
 from linenkit.operators.documents import COLLECTION_KEYS, FLAGS_KEY
 from linenkit.operators.reviews import MAX_PHOTO_LEN, MAX_PHOTOS, MAX_THUMB_LEN, full_image, is_data_url
@@ -56,10 +57,11 @@ def with_payload(log: DataFrame) -> DataFrame:
     cap = body_cap(F.col("route"), F.col("method"))
     df = df.withColumn("too_large", F.coalesce(F.col("length") > cap, F.lit(False)))
     df = df.withColumn("parsed", F.when(~F.col("too_large"), parse_strict(body)))
-    return (df.withColumn("parse_reason", F.when(F.col("too_large"), F.lit("payload too large"))
-                          .when(F.col("parsed").isNull(), F.lit("invalid json")))
-            .withColumn("json_type", F.when(F.col("parsed").isNotNull(), json_type_of_text(body)))
-            .drop("too_large"))
+    df = (df.withColumn("parse_reason", F.when(F.col("too_large"), F.lit("payload too large"))
+                        .when(F.col("parsed").isNull(), F.lit("invalid json")))
+          .withColumn("json_type", F.when(F.col("parsed").isNotNull(), json_type_of_text(body)))
+          .drop("too_large"))
+    return fence(df, ["route", "length", "parsed", "parse_reason", "json_type"])
 
 
 def payload_parse(log: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linenkit.functions.jsonval import (as_array, is_finite, is_json_true, js_number, js_number_of_text,
-                                        js_round, js_string, js_truthy, vfield, vtype, with_fields)
+                                        js_round, js_string, js_truthy, vfield, vtype, with_fields,
+                                        with_js_numbers)
 from linenkit.functions.scan import ranked_positions
 from linenkit.functions.text import js_split_words, js_trim, utf16_left, utf16_length
 from linenkit.operators.documents import with_decoded
@@ -50,7 +51,8 @@ def _with_ratings(df: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``_n_<field>``: JavaScript Number() of each rated field."""
     fields = [f for f, _ in RATING_FIELDS]
     df = with_fields(df.select(*keep, "doc"), "doc", fields, prefix="_r_")
-    return df.select(*keep, *[js_number(f"_r_{f}", f"_r_{f}_t").alias(f"_n_{f}") for f in fields])
+    df = with_js_numbers(df, {f"_n_{f}": (f"_r_{f}", f"_r_{f}_t") for f in fields})
+    return df.select(*keep, *[f"_n_{f}" for f in fields])
 
 
 def _summary_aggs() -> list[Column]:
@@ -101,15 +103,8 @@ def hidden_share_monthly(feedback: DataFrame) -> DataFrame:
                       (F.col("hidden") / F.col("total")).cast("double").alias("share"))
 
 
-def mask_name(raw: Column) -> Column:
-    """Mask a reviewer name for public display.
-
-    After trimming: empty gives the anonymous label; two or more words give
-    the first word (at most 20 units), a space, the last word's upper-cased
-    initial and '.'; Hangul-only names keep first and last syllables; other
-    names keep two units and up to six stars.
-    """
-    s = js_trim(F.coalesce(raw, F.lit("")))
+def mask_trimmed(s: Column) -> Column:
+    """Mask an already trimmed name (see ``mask_name``); ``s`` should be a column reference."""
     words = js_split_words(s)
     n = utf16_length(s)
     last_word = F.element_at(words, -1)
@@ -126,6 +121,23 @@ def mask_name(raw: Column) -> Column:
             .otherwise(other))
 
 
+def mask_name(raw: Column) -> Column:
+    """Mask a reviewer name for public display.
+
+    After trimming: empty gives the anonymous label; two or more words give
+    the first word (at most 20 units), a space, the last word's upper-cased
+    initial and '.'; Hangul-only names keep first and last syllables; other
+    names keep two units and up to six stars.
+    """
+    return mask_trimmed(js_trim(F.coalesce(raw, F.lit(""))))
+
+
+def with_masked_name(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add ``out``, the masked form of column ``raw``, trimming once before masking."""
+    df = df.withColumn("_trimmed_name", js_trim(F.coalesce(F.col(raw), F.lit(""))))
+    return df.withColumn(out, mask_trimmed(F.col("_trimmed_name"))).drop("_trimmed_name")
+
+
 def name_text(name: Column, name_t: Column) -> Column:
     """A name value as JavaScript String; absent or null give ''."""
     return F.when(name_t.isNull() | (name_t == "null"), F.lit("")).otherwise(js_string(name, name_t))
@@ -134,7 +146,7 @@ def name_text(name: Column, name_t: Column) -> Column:
 def name_masking(visible: DataFrame) -> DataFrame:
     rows = with_fields(visible, "doc", ["name"])
     rows = rows.select("id", name_text(F.col("f_name"), F.col("f_name_t")).alias("raw"))
-    return rows.select("id", "raw", mask_name(F.col("raw")).alias("masked"))
+    return with_masked_name(rows, "raw", "masked").select("id", "raw", "masked")
 
 
 def thumbnails(photos_value: Column) -> Column:
@@ -187,11 +199,10 @@ def photo_inventory(feedback: DataFrame) -> DataFrame:
                        F.size(thumbnails(F.col("f_photos"))).cast("int").alias("thumbs"), chars.alias("chars"))
 
 
-def _falsy_text(field: str, max_len: int | None = None) -> Column:
-    """JavaScript ``String(v || '')`` of an extracted field, optionally cut to ``max_len`` units."""
+def _falsy_text(field: str) -> Column:
+    """JavaScript ``String(v || '')`` of an extracted field."""
     v, t = F.col(f"f_{field}"), F.col(f"f_{field}_t")
-    text = F.when(js_truthy(v, t), js_string(v, t)).otherwise(F.lit(""))
-    return utf16_left(text, max_len) if max_len else text
+    return F.when(js_truthy(v, t), js_string(v, t)).otherwise(F.lit(""))
 
 
 PUBLIC_FIELDS = ["id", "name", "starRating", "title", "body", "positive", "improvement", "recommend",
@@ -199,34 +210,37 @@ PUBLIC_FIELDS = ["id", "name", "starRating", "title", "body", "positive", "impro
 PUBLIC_COLUMNS = ["id", "name", "star", "title", "body", "improvement", "recommend", "submitted_at", "photos"]
 
 
-def with_public_fields(df: DataFrame) -> DataFrame:
-    return with_fields(df, "doc", PUBLIC_FIELDS)
+def public_projection(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The privacy-safe projection of reviews (``doc`` column), keeping ``keep`` columns.
 
-
-def public_review_columns() -> list[Column]:
-    """The privacy-safe projection of one review, over ``with_public_fields`` columns."""
+    Texts are derived once, cut once and masked once in separate projections,
+    which keeps every generated method small.
+    """
+    rows = with_fields(df.select(*keep, "doc"), "doc", PUBLIC_FIELDS)
     star = js_round(js_number("f_starRating", "f_starRating_t"))
-    star_out = F.when(is_finite(star) & (star != 0), star.cast("long")).otherwise(F.lit(0).cast("long"))
     body, body_t = F.col("f_body"), F.col("f_body_t")
     positive, positive_t = F.col("f_positive"), F.col("f_positive_t")
     body_text = (F.when(js_truthy(body, body_t), js_string(body, body_t))
                  .when(js_truthy(positive, positive_t), js_string(positive, positive_t)).otherwise(F.lit("")))
-    return [
+    rows = rows.select(
+        *keep,
         F.when(F.col("f_id_t").isNull(), F.lit("")).otherwise(js_string("f_id", "f_id_t")).alias("id"),
-        mask_name(name_text(F.col("f_name"), F.col("f_name_t"))).alias("name"),
-        star_out.alias("star"),
-        _falsy_text("title", 120).alias("title"),
-        utf16_left(body_text, 2000).alias("body"),
-        _falsy_text("improvement", 2000).alias("improvement"),
-        _falsy_text("recommend").alias("recommend"),
-        _falsy_text("submittedAt").alias("submitted_at"),
-        thumbnails(F.col("f_photos")).alias("photos"),
-    ]
+        name_text(F.col("f_name"), F.col("f_name_t")).alias("_name_raw"),
+        star.alias("_star"),
+        _falsy_text("title").alias("_title"), body_text.alias("_body"), _falsy_text("improvement").alias("_impr"),
+        _falsy_text("recommend").alias("recommend"), _falsy_text("submittedAt").alias("submitted_at"),
+        thumbnails(F.col("f_photos")).alias("photos"))
+    rows = with_masked_name(rows, "_name_raw", "name")
+    star_out = F.when(is_finite("_star") & (F.col("_star") != 0), F.col("_star").cast("long")).otherwise(
+        F.lit(0).cast("long"))
+    return rows.select(*keep, "id", "name", star_out.alias("star"), utf16_left("_title", 120).alias("title"),
+                       utf16_left("_body", 2000).alias("body"), utf16_left("_impr", 2000).alias("improvement"),
+                       "recommend", "submitted_at", "photos")
 
 
 def public_review_export(visible: DataFrame) -> DataFrame:
-    rows = with_public_fields(visible)
-    return rows.select(F.col("id").alias("row_id"), *public_review_columns())
+    out = public_projection(visible.withColumnRenamed("id", "row_id"), ["row_id"])
+    return out.select("row_id", *PUBLIC_COLUMNS)
 
 
 def page_size(limit_text: Column) -> Column:
@@ -250,7 +264,7 @@ def review_feed(visible: DataFrame, limit_text: str | None = None) -> DataFrame:
     order = [F.col("created_at").desc_nulls_first(), F.col("created_seq").desc_nulls_first(), F.col("id").desc()]
     page = visible.select("id", "created_at", "created_seq", "doc").orderBy(*order).limit(n)
     ranked = page.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return with_public_fields(ranked).select("rank", *public_review_columns())
+    return public_projection(ranked, ["rank"]).select("rank", *PUBLIC_COLUMNS)
 
 
 def feedback_listing(feedback: DataFrame) -> DataFrame:
