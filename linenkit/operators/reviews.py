@@ -279,7 +279,7 @@ def feedback_listing(feedback: DataFrame) -> DataFrame:
     doc = F.col("doc")
     as_obj = F.try_variant_get(doc, "$", "map<string,variant>")
     is_obj = F.col("doc_t") == "object"
-    obj_text = F.when(is_obj, F.to_json(doc)).otherwise(F.lit("{}"))
+    obj_text = F.when(js_truthy(doc, F.col("doc_t")), F.to_json(doc)).otherwise(F.lit("{}"))
     thumb_objs = F.to_variant_object(F.transform(thumbnails(F.col("f_photos")), lambda t: F.struct(t.alias("t"))))
     with_thumbs = F.to_json(F.to_variant_object(F.map_concat(
         F.map_filter(as_obj, lambda k, v: k != "photos"), F.create_map(F.lit("photos"), thumb_objs))))

@@ -251,3 +251,20 @@ def photo_lookup(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
                .when(~F.coalesce(allowed, F.lit(False)), F.lit("not found"))
                .when(~ok_src, F.lit("not found")).otherwise(F.lit("ok")))
     return joined.select("seq", "id", "i", outcome.alias("outcome"), F.when(outcome == "ok", src).alias("src"))
+
+
+def feed_page_sizes(spark: SparkSession, location: str) -> DataFrame:
+    """For each public review-page request: the limit text, the granted page size and the rows served."""
+    from linenkit.functions.http import query_param as qp
+    from linenkit.operators.reviews import page_size, visible_reviews
+
+    log = requests(spark, location)
+    pages = log.filter((F.col("method") == "GET") & (url_path("url") == "/api/feedback")
+                       & ~F.coalesce(qp("url", "photo") == "1", F.lit(False))
+                       & F.coalesce(qp("url", "public") == "1", F.lit(False))
+                       & ~F.coalesce(qp("url", "summary") == "1", F.lit(False)))
+    pages = pages.select("seq", qp("url", "limit").alias("limit_text"), F.lit(1).alias("_one"))
+    visible = visible_reviews(read_table(spark, location, "feedback")).agg(
+        F.count(F.lit(1)).alias("_visible")).withColumn("_one", F.lit(1))
+    sized = pages.join(F.broadcast(visible), "_one").withColumn("n", page_size(F.col("limit_text")))
+    return sized.select("seq", "limit_text", "n", F.least("n", "_visible").cast("int").alias("served"))
