@@ -75,13 +75,16 @@ def _hmac_pads(secret: str) -> tuple[bytes, bytes]:
     return bytes(b ^ 0x36 for b in key), bytes(b ^ 0x5C for b in key)
 
 
+TOKEN_VERSION = "v1"
+
+
 def _pads_frame(spark: SparkSession, secret: str | None) -> DataFrame:
-    """A one-row frame holding the pads, joined in so they never appear in a plan's literals."""
+    """The signing pads per token version, joined in so they never appear in a plan's literals."""
     if secret is None:
-        return spark.createDataFrame([(1, None, None)], "_pad_key INT, _ipad BINARY, _opad BINARY")
+        return spark.createDataFrame([(TOKEN_VERSION, None, None)], "_pad_version STRING, _ipad BINARY, _opad BINARY")
     ipad, opad = _hmac_pads(secret)
-    return spark.createDataFrame([(1, bytearray(ipad), bytearray(opad))],
-                                 "_pad_key INT, _ipad BINARY, _opad BINARY")
+    return spark.createDataFrame([(TOKEN_VERSION, bytearray(ipad), bytearray(opad))],
+                                 "_pad_version STRING, _ipad BINARY, _opad BINARY")
 
 
 def _base64url(b: Column) -> Column:
@@ -96,14 +99,16 @@ def with_cookie_facts(log: DataFrame, policy: AccessPolicy) -> DataFrame:
           .withColumn("token", F.get(session, 0)["value"])
           .withColumn("cookie_bad", F.exists(F.col("cookies"), lambda c: c["bad"])))
     spark = log.sparkSession
+    # Tokens are signed per version; the one-row pads table joins on the token's version prefix.
     pads = F.broadcast(_pads_frame(spark, policy.secret))
-    df = df.withColumn("_pad_key", F.lit(1)).join(pads, "_pad_key", "left").drop("_pad_key")
+    df = df.withColumn("_version", F.get(F.split(F.col("token"), "\\."), 0))
+    df = df.join(pads, df["_version"] == pads["_pad_version"], "left").drop("_version", "_pad_version")
     token = F.col("token")
     parts = F.split(token, "\\.")
     shaped = ((utf16_length(token) <= MAX_TOKEN_LEN) & (F.size(parts) == 4)
-              & (F.get(parts, 0) == "v1") & F.get(parts, 1).rlike("^[0-9]{1,12}\\z")
+              & (F.get(parts, 0) == TOKEN_VERSION) & F.get(parts, 1).rlike("^[0-9]{1,12}\\z")
               & (F.get(parts, 2) != ""))
-    message = F.concat(F.lit("v1."), F.get(parts, 1), F.lit("."), F.get(parts, 2))
+    message = F.concat(F.lit(TOKEN_VERSION + "."), F.get(parts, 1), F.lit("."), F.get(parts, 2))
     inner = F.unhex(F.sha2(F.concat(F.col("_ipad"), F.encode(message, "UTF-8")), 256))
     signature = _base64url(F.unhex(F.sha2(F.concat(F.col("_opad"), inner), 256)))
     signed = F.coalesce(signature == F.get(parts, 3), F.lit(False))

@@ -263,8 +263,8 @@ def feed_page_sizes(spark: SparkSession, location: str) -> DataFrame:
                        & ~F.coalesce(qp("url", "photo") == "1", F.lit(False))
                        & F.coalesce(qp("url", "public") == "1", F.lit(False))
                        & ~F.coalesce(qp("url", "summary") == "1", F.lit(False)))
-    pages = pages.select("seq", qp("url", "limit").alias("limit_text"), F.lit(1).alias("_one"))
-    visible = visible_reviews(read_table(spark, location, "feedback")).agg(
-        F.count(F.lit(1)).alias("_visible")).withColumn("_one", F.lit(1))
-    sized = pages.join(F.broadcast(visible), "_one").withColumn("n", page_size(F.col("limit_text")))
-    return sized.select("seq", "limit_text", "n", F.least("n", "_visible").cast("int").alias("served"))
+    pages = pages.select("seq", qp("url", "limit").alias("limit_text"))
+    # The number of visible reviews enters as a scalar subquery: one value, no join.
+    visible = visible_reviews(read_table(spark, location, "feedback")).agg(F.count(F.lit(1))).scalar()
+    sized = pages.withColumn("n", page_size(F.col("limit_text")))
+    return sized.select("seq", "limit_text", "n", F.least(F.col("n"), visible).cast("int").alias("served"))
