@@ -1,9 +1,9 @@
-"""Ordered numbering and keyed scans that never put a whole table or key in one task.
+"""Ordered numbering and evaluation fences that keep work distributed.
 
 A window without ``partitionBy`` makes Spark move every row into a single
-task. These helpers split the order into time buckets first: each bucket is
-numbered by its own window, and the buckets' sizes (a small table) give each
-bucket's offset.
+task; ``global_positions`` numbers rows in a total order from a
+range-partitioned sort instead. ``fence`` keeps Spark from evaluating a
+costly computed column twice.
 """
 
 from __future__ import annotations
@@ -12,30 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked_positions(df: DataFrame, group_col: str | None, time_col: str, tie_cols: list[str],
-                     name: str = "position", bucket: str = "hour") -> DataFrame:
-    """Number rows from 1 by ``time_col`` ascending (NULL last), then ``tie_cols``.
-
-    With ``group_col`` the numbering restarts for each group. Rows are split
-    into ``bucket``-sized time slices; only the per-slice counts are windowed
-    over the whole order.
-    """
-    groups = [group_col] if group_col else []
-    # NULL times sort last: they get a slice after every real one.
-    last_slice = F.lit("9999-12-31 23:00:00").cast("timestamp")
-    df = df.withColumn("_slice", F.coalesce(F.date_trunc(bucket, F.col(time_col)), last_slice))
-    slice_keys = groups + ["_slice"]
-    sizes = df.groupBy(*slice_keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(*groups) if groups else Window).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = Window.partitionBy(*slice_keys).orderBy(
-        F.col(time_col).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_cols])
-    numbered = df.join(offsets, slice_keys, "inner")
-    numbered = numbered.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-    return numbered.drop("_slice", "_offset")
-
-
 def fence(df: DataFrame, names: list[str]) -> DataFrame:
     """Evaluate the named computed columns once, below any later filter.
 
@@ -50,3 +26,36 @@ def fence(df: DataFrame, names: list[str]) -> DataFrame:
     rest = [c for c in tmp.columns if c not in renamed.values()]
     packed = F.struct(*[F.col(f"_fence_{n}").alias(n) for n in names])
     return tmp.select(*rest, F.inline(F.array(packed)))
+
+
+def global_positions(df: DataFrame, order, group_col: str | None = None, name: str = "position") -> DataFrame:
+    """Number rows 1..n in a total order (restarting per ``group_col``) without a one-task window.
+
+    The rows are range-partitioned on the order (Spark samples the keys, so a
+    large run of equal leading keys is still split by the later ones), sorted
+    within each partition and tagged with their partition and row index. The
+    tagged rows are checkpointed so that the per-partition counts and the
+    numbering see the same partitioning; the counts are a table with one row
+    per partition.
+    """
+    spark = df.sparkSession
+    from linenkit.session import checkpoint_dir
+    checkpoint_dir(spark)
+    order = ([F.col(group_col).asc()] if group_col else []) + list(order)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+              .checkpoint(eager=True))
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(
+        "_global", F.col("_offset") + F.col("_row") + 1)
+    if group_col:
+        starts = numbered.groupBy(group_col).agg(F.min("_global").alias("_start"))
+        numbered = numbered.join(F.broadcast(starts), group_col).withColumn(
+            name, (F.col("_global") - F.col("_start") + 1).cast("long")).drop("_start")
+    else:
+        numbered = numbered.withColumn(name, F.col("_global").cast("long"))
+    return numbered.drop("_pid", "_row", "_offset", "_global")

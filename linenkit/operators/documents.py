@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linenkit.functions.jsonval import as_array, as_map, vfield, vtype, with_decoded_json
-from linenkit.functions.scan import ranked_positions
+from linenkit.functions.scan import global_positions
 from linenkit.functions.text import col_
 
 # The staff store's known keys: four collections (JSON arrays) and one flags object.
@@ -54,7 +54,8 @@ def order_listing(orders: DataFrame) -> DataFrame:
     docs = decoded_documents(orders.select("id", "data", "created_at", "created_seq"))
     ordered = docs.select(
         "id", F.to_json("doc").alias("doc"), "created_at", "created_seq")
-    return ranked_positions(ordered, None, "created_at", ["created_seq", "id"]).select("position", "id", "doc")
+    order = [F.col("created_at").asc_nulls_last(), F.col("created_seq").asc_nulls_last(), F.col("id").asc()]
+    return global_positions(ordered, order).select("position", "id", "doc")
 
 
 # Reference query for the status counts, over the stored orders table.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linenkit.functions.jsonval import (as_array, is_finite, is_json_true, js_number, js_number_of_text,
                                         js_round, js_string, js_truthy, vfield, vtype, with_fields,
                                         with_js_numbers)
-from linenkit.functions.scan import ranked_positions
+from linenkit.functions.scan import global_positions
 from linenkit.functions.text import js_split_words, js_trim, utf16_left, utf16_length
 from linenkit.operators.documents import with_decoded
 
@@ -286,5 +286,6 @@ def feedback_listing(feedback: DataFrame) -> DataFrame:
     has_photo_array = is_obj & (F.col("f_photos_t") == "array")
     out_doc = F.when(has_photo_array, with_thumbs).otherwise(obj_text)
     rows = rows.select(grp.alias("grp"), "id", out_doc.alias("doc"), "created_at", "created_seq")
-    return ranked_positions(rows, "grp", "created_at", ["created_seq", "id"]).select("grp", "position", "id", "doc")
+    order = [F.col("created_at").asc_nulls_last(), F.col("created_seq").asc_nulls_last(), F.col("id").asc()]
+    return global_positions(rows, order, "grp").select("grp", "position", "id", "doc")
 
