@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from linenkit.session import apply_required_conf
+
 SCHEMAS = {
     "http_requests": (
         "seq BIGINT, ts TIMESTAMP, method STRING, url STRING, origin STRING, cookie STRING, "
@@ -39,7 +41,13 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Scan one table with its fixed schema; a missing table reads as empty."""
+    """Scan one table with its fixed schema; a missing table reads as empty.
+
+    Also applies the session settings the operators rely on (UTC time, JSON
+    objects whose repeated keys keep the last value), so jobs give the same
+    answers in a session configured elsewhere.
+    """
+    apply_required_conf(spark)
     schema = SCHEMAS.get(name)
     path = table_path(location, name)
     try:
