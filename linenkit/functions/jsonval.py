@@ -22,14 +22,14 @@ def parse_strict(text) -> Column:
     """Parse text holding exactly one JSON value, else NULL.
 
     ``try_parse_json`` stops after the first complete value, so the text is
-    also parsed inside ``[...]`` and inside ``{"v":...}``: trailing text can
-    close only one of the two, which rejects it without a hand-written parser.
+    parsed inside ``{"v":...}`` and inside ``[...]``: trailing text can close
+    only one of the two, which rejects it without a hand-written parser. The
+    value is read back from the object form, so each text is parsed twice.
     """
     t = col_(text)
-    whole = F.try_parse_json(t)
-    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), whole)
+    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return F.when(in_object.isNotNull() & in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
 
 
 def json_type_of_text(text) -> Column:
