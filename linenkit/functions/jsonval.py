@@ -192,21 +192,28 @@ def _scalar_string(v: Column, t: Column) -> Column:
             .when(t == "object", F.lit("[object Object]")))
 
 
+def _element_text(e: Column) -> Column:
+    """Text of an array element inside ``String(array)``: null is '', nested arrays show their items."""
+    et = vtype(e)
+    return (F.when(et.isNull() | (et == "null"), F.lit(""))
+            .when(et == "string", F.try_variant_get(e, "$", "string"))
+            .when(et == "boolean", F.when(F.try_variant_get(e, "$", "boolean"), "true").otherwise("false"))
+            .when(et == "object", F.lit("[object Object]"))
+            .when(et == "array", F.regexp_replace(F.regexp_replace(F.to_json(e), "^\\[|\\]$", ""), '"', ""))
+            .otherwise(F.to_json(e)))
+
+
 def js_string(v, t=None, absent: str | None = "undefined") -> Column:
     """JavaScript ``String(x)`` of a variant.
 
     Objects give ``[object Object]``; arrays join their elements' texts with
-    commas, null elements giving '' (nested arrays show their elements).
-    ``absent`` is the text for a missing key.
+    commas, null elements giving '' (numbers inside arrays keep their JSON
+    spelling). ``absent`` is the text for a missing key.
     """
     v = col_(v)
     t = vtype(v) if t is None else col_(t)
-    elem_text = F.transform(as_array(v), lambda e: F.coalesce(
-        F.when(vtype(e) == "null", F.lit("")),
-        F.when(vtype(e) == "array", F.regexp_replace(F.regexp_replace(F.to_json(e), "^\\[|\\]$", ""), '"', "")),
-        _scalar_string(e, vtype(e)), F.lit("")))
     return (F.when(t.isNull(), F.lit(absent).cast("string"))
-            .when(t == "array", F.array_join(elem_text, ","))
+            .when(t == "array", F.array_join(F.transform(as_array(v), _element_text), ","))
             .otherwise(_scalar_string(v, t)))
 
 
