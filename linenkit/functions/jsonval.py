@@ -73,23 +73,6 @@ def as_array(v) -> Column:
     return F.try_variant_get(col_(v), "$", "array<variant>")
 
 
-def vstring(v) -> Column:
-    """The text of a string variant; NULL for other types."""
-    v = col_(v)
-    return F.when(vtype(v) == "string", F.try_variant_get(v, "$", "string"))
-
-
-def vdouble(v) -> Column:
-    """The value of a number variant as a double; NULL for other types."""
-    v = col_(v)
-    return F.when(vtype(v) == "number", F.try_variant_get(v, "$", "double"))
-
-
-def compact_json(v) -> Column:
-    """JSON text of a variant without white space (keys in sorted order)."""
-    return F.to_json(col_(v))
-
-
 # Text that JavaScript's Number() reads as a decimal number or an infinity.
 _DECIMAL_TEXT = "^[+-]?((([0-9]+(\\.[0-9]*)?)|(\\.[0-9]+))([eE][+-]?[0-9]+)?|Infinity)$"
 # Text that JavaScript's Number() reads as hexadecimal, octal or binary.

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linenkit.functions.jsonval import as_array, as_map, vfield, vtype, with_decoded_json
+from linenkit.functions.jsonval import as_array, as_map, with_decoded_json
 from linenkit.functions.scan import global_positions
-from linenkit.functions.text import col_
 
 # The staff store's known keys: four collections (JSON arrays) and one flags object.
 COLLECTION_KEYS = ["customers", "schools", "emails", "inventory"]
@@ -103,7 +102,3 @@ def store_collection_rows(store: DataFrame) -> DataFrame:
     cols = with_decoded(store.filter(F.col("key").isin(COLLECTION_KEYS))).filter("decoded_ok")
     return cols.select(F.col("key").alias("collection"), F.posexplode(as_array("doc")).alias("pos", "e")).select(
         "collection", F.col("pos").cast("int").alias("pos"), F.to_json("e").alias("element"))
-
-
-def doc_field(name: str):
-    return vfield(col_("doc"), name)

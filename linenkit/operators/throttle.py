@@ -182,8 +182,3 @@ def rate_limit(hits: DataFrame, key: Column, order_cols: list[str], time_ms: Col
     """Label hits with ``ok``, ``remaining`` and ``retry_after`` (see ``rate_limit_with_state``)."""
     labelled = rate_limit_with_state(hits, key, order_cols, time_ms, limit, window_ms, clear, bounds)
     return labelled.drop("_after_count", "_after_reset", "_after_t")
-
-
-def millis(ts: Column) -> Column:
-    """Whole milliseconds since the epoch of a timestamp."""
-    return F.unix_millis(ts)

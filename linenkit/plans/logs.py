@@ -222,7 +222,7 @@ def photo_lookup(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
     Non-admins only see photos of visible reviews; a missing row, a row they may
     not see and an invalid image all answer 'not found'.
     """
-    from linenkit.functions.jsonval import as_array, is_json_true, js_number_of_text, vfield, with_fields
+    from linenkit.functions.jsonval import as_array, is_json_true, js_number_of_text, with_fields
     from linenkit.functions.text import utf16_length
     from linenkit.operators.documents import with_decoded
     from linenkit.operators.reviews import MAX_PHOTO_LEN, SATISFACTION, full_image, is_data_url

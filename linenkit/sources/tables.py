@@ -13,7 +13,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from linenkit.session import apply_required_conf
@@ -87,7 +86,3 @@ def write_table(df: DataFrame, location: str, name: str, partition_by: list[str]
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def utc_day(ts_col: str = "ts"):
-    return F.to_date(F.col(ts_col))
