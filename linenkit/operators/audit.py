@@ -35,6 +35,7 @@ class AccessPolicy:
 
 
 def client_keys(log: DataFrame) -> DataFrame:
+    """The client address each request is attributed to."""
     return log.select("seq", client_address("client_ip", "forwarded_for").alias("client"))
 
 
@@ -61,6 +62,7 @@ def parse_cookie_header(cookie: Column) -> Column:
 
 
 def cookie_extract(log: DataFrame) -> DataFrame:
+    """One row per request and cookie name (see ``parse_cookie_header``)."""
     rows = log.select("seq", F.explode(parse_cookie_header(F.col("cookie"))).alias("c"))
     return rows.select("seq", F.col("c.name").alias("name"), F.col("c.value").alias("value"),
                        F.when(F.col("c.bad"), F.lit("malformed cookie")).alias("reject_reason"))
@@ -122,11 +124,13 @@ def with_cookie_facts(log: DataFrame, policy: AccessPolicy) -> DataFrame:
 
 
 def token_audit(log: DataFrame, policy: AccessPolicy) -> DataFrame:
+    """State of the session token of each request whose cookies name it."""
     facts = with_cookie_facts(log.select("seq", "ts", "cookie"), policy)
     return facts.filter("has_session").select("seq", F.col("token_state").alias("state"))
 
 
 def origin_audit(log: DataFrame) -> DataFrame:
+    """Whether each request's Origin matches its own host."""
     return log.select("seq", origin_ok("origin", "url").alias("origin_ok"))
 
 
@@ -154,6 +158,7 @@ def with_access(log: DataFrame, policy: AccessPolicy) -> DataFrame:
 
 
 def access_audit(log: DataFrame, policy: AccessPolicy) -> DataFrame:
+    """Read and write decisions with the reason for a refusal."""
     cols = ["seq", "ts", "url", "origin", "cookie", "api_key"]
     return with_access(log.select(*cols), policy).select("seq", "read", "write", "reason")
 

@@ -65,6 +65,7 @@ def with_payload(log: DataFrame) -> DataFrame:
 
 
 def payload_parse(log: DataFrame) -> DataFrame:
+    """Length cap and strict parse of write bodies to the three handlers."""
     rows = log.filter(F.col("method").isin("POST", "PUT")
                       & url_path("url").isin("/api/orders", "/api/feedback", "/api/admin-store"))
     return with_payload(rows).select("seq", "route", "method", "length", F.col("parse_reason").alias("reject_reason"),
@@ -94,6 +95,7 @@ def bulk_explode(parsed: DataFrame) -> DataFrame:
 
 
 def id_is_valid(id_text: Column) -> Column:
+    """An id text the site accepts: not empty, undefined or null, at most 64 units."""
     return ~id_text.isin(BAD_ID_TEXTS) & (utf16_length(id_text) <= MAX_ID)
 
 
@@ -157,6 +159,7 @@ def id_text_of(flat: Column) -> Column:
 
 
 def document_flatten(orders_objects: DataFrame) -> DataFrame:
+    """Flattening counts of public order documents (object bodies)."""
     rows = with_flattened(orders_objects, ADMIN_ONLY_FIELDS, MAX_ORDER_FIELDS)
     ok = ~F.col("too_many")
     return rows.select("seq", *[F.when(ok, F.col(c)).alias(c) for c in ["kept", "dropped", "cut_strings", "nested"]],
@@ -235,6 +238,7 @@ def clean_attachments(photos_value: Column) -> Column:
 
 
 def attachment_clean(feedback_objects: DataFrame) -> DataFrame:
+    """One row per photo a review submission keeps (object bodies)."""
     photos = vfield("parsed", "photos")
     rows = feedback_objects.filter(vtype(photos) == "array")
     rows = rows.select("seq", F.posexplode(clean_attachments(photos)).alias("idx", "p"))

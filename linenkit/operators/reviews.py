@@ -144,6 +144,7 @@ def name_text(name: Column, name_t: Column) -> Column:
 
 
 def name_masking(visible: DataFrame) -> DataFrame:
+    """Raw and masked names of visible reviews."""
     rows = with_fields(visible, "doc", ["name"])
     rows = rows.select("id", name_text(F.col("f_name"), F.col("f_name_t")).alias("raw"))
     return with_masked_name(rows, "raw", "masked").select("id", "raw", "masked")
@@ -170,6 +171,7 @@ def thumbnails(photos_value: Column) -> Column:
 
 
 def thumbnail_view(feedback: DataFrame) -> DataFrame:
+    """Thumbnails per decodable feedback row."""
     rows = with_fields(with_decoded(feedback).filter("decoded_ok"), "doc", ["photos"])
     return rows.select("id", thumbnails(F.col("f_photos")).alias("thumbs"))
 
@@ -239,6 +241,7 @@ def public_projection(df: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def public_review_export(visible: DataFrame) -> DataFrame:
+    """The privacy-safe projection of every visible review, keyed by row id."""
     out = public_projection(visible.withColumnRenamed("id", "row_id"), ["row_id"])
     return out.select("row_id", *PUBLIC_COLUMNS)
 

@@ -28,26 +28,32 @@ def log_bounds(spark: SparkSession, location: str) -> tuple[int, int]:
 
 
 def requests(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct requests of the log (copies of a seq removed)."""
     return read_requests(spark, location)
 
 
 def client_keys(spark: SparkSession, location: str) -> DataFrame:
+    """The client address each request is attributed to."""
     return A.client_keys(requests(spark, location))
 
 
 def cookie_extract(spark: SparkSession, location: str) -> DataFrame:
+    """One row per request and cookie name, last duplicate winning, values decoded."""
     return A.cookie_extract(requests(spark, location).select("seq", "cookie"))
 
 
 def token_audit(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """State of the admin session token of each request that carries one."""
     return A.token_audit(requests(spark, location), policy)
 
 
 def origin_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each request's Origin matches its own host."""
     return A.origin_audit(requests(spark, location))
 
 
 def access_audit(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """Read and write admin access decided for every request."""
     return A.access_audit(requests(spark, location), policy)
 
 
@@ -65,23 +71,27 @@ def admin_requests(spark: SparkSession, location: str, policy: A.AccessPolicy =
 
 
 def session_token_health(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """Daily counts of session tokens per state."""
     facts = A.with_cookie_facts(requests(spark, location).select("seq", "ts", "cookie"), policy)
     return A.session_token_health(facts.filter("has_session").select("ts", F.col("token_state").alias("state")))
 
 
 def unauthorized_admin_attempts(spark: SparkSession, location: str,
                                 policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """Per day and client, admin requests and how many were refused."""
     return A.unauthorized_admin_attempts(admin_requests(spark, location, policy))
 
 
 def cross_origin_cookie_writes(spark: SparkSession, location: str,
                                policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """Admin writes carrying a session cookie from a foreign or unparseable origin."""
     df = admin_requests(spark, location, policy).filter(F.col("need") == "write")
     df = df.filter(F.coalesce(F.col("token") != "", F.lit(False)) & ~F.col("origin_ok"))
     return df.select("seq", "client", "origin", F.col("token_state").alias("token_state"), "key_ok")
 
 
 def admin_action_trail(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """Every attempted admin change: action, client, credential and whether it was allowed."""
     df = admin_requests(spark, location, policy).filter(F.col("need") == "write")
     via = (F.when(F.coalesce(F.col("token_state") == "valid", F.lit(False)), F.lit("session"))
            .when(F.col("key_ok"), F.lit("api key")).otherwise(F.lit("none")))
@@ -113,14 +123,17 @@ def log_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def top_clients_daily(spark: SparkSession, location: str) -> DataFrame:
+    """The ten busiest clients per day."""
     return A.top_clients_daily(requests(spark, location))
 
 
 def distinct_clients_daily_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct clients per day and route."""
     return A.distinct_clients_daily_approx(requests(spark, location))
 
 
 def body_length_quantiles_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate body-length percentiles per method and route."""
     return A.body_length_quantiles_approx(requests(spark, location))
 
 
@@ -167,25 +180,30 @@ def _parsed_posts(spark: SparkSession, location: str, path: str) -> DataFrame:
 
 
 def payload_parse(spark: SparkSession, location: str) -> DataFrame:
+    """Length cap and strict JSON parse of every write body."""
     return I.payload_parse(requests(spark, location))
 
 
 def bulk_explode(spark: SparkSession, location: str) -> DataFrame:
+    """Bulk order bodies as one row per element."""
     bulk = _parsed_posts(spark, location, "/api/orders").filter(F.col("json_type") == "array")
     return I.bulk_explode(bulk).drop("element")
 
 
 def admin_order_validate(spark: SparkSession, location: str) -> DataFrame:
+    """Minimal validation of bulk order elements."""
     bulk = _parsed_posts(spark, location, "/api/orders").filter(F.col("json_type") == "array")
     return I.admin_order_validate(I.bulk_explode(bulk)).drop("element")
 
 
 def document_flatten(spark: SparkSession, location: str) -> DataFrame:
+    """Flattening counts of public order documents."""
     objects = _parsed_posts(spark, location, "/api/orders").filter(F.col("json_type") == "object")
     return I.document_flatten(objects)
 
 
 def id_validation(spark: SparkSession, location: str) -> DataFrame:
+    """Id text and validity of public order and review submissions."""
     log = requests(spark, location)
     posts = I.with_payload(log.filter((F.col("method") == "POST")
                                       & url_path("url").isin("/api/orders", "/api/feedback")))
@@ -193,22 +211,26 @@ def id_validation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def public_order_clean(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaning outcome of public single-order submissions."""
     singles = _parsed_posts(spark, location, "/api/orders").filter(
         F.col("json_type").isNotNull() & (F.col("json_type") != "array"))
     return I.public_order_clean(singles).select("seq", "id", "channel", "fields", "reject_reason")
 
 
 def feedback_clean(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaning outcome of review submissions."""
     posts = _parsed_posts(spark, location, "/api/feedback").filter(F.col("json_type").isNotNull())
     return I.feedback_clean(posts).select("seq", "id", "type", "photos", "fields", "reject_reason")
 
 
 def attachment_clean(spark: SparkSession, location: str) -> DataFrame:
+    """Photos a review submission would keep."""
     objects = _parsed_posts(spark, location, "/api/feedback").filter(F.col("json_type") == "object")
     return I.attachment_clean(objects)
 
 
 def store_write_validate(spark: SparkSession, location: str) -> DataFrame:
+    """Key-by-key validation of admin store writes."""
     log = requests(spark, location)
     writes = I.with_payload(log.filter(F.col("method").isin("PUT", "POST")
                                        & (url_path("url") == "/api/admin-store")))

@@ -83,6 +83,7 @@ class ReplayInput:
 
 
 def replay_input(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> ReplayInput:
+    """The replay input of a table folder: enriched log, stored tables and slicing bounds."""
     return ReplayInput(enriched=enriched_log(spark, location, policy),
                        orders=read_table(spark, location, "rental_orders"),
                        feedback=read_table(spark, location, "feedback"),
@@ -153,10 +154,12 @@ def _delete_requests(inp: ReplayInput, path: str) -> DataFrame:
 
 
 def order_replay(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> OrderReplay:
+    """Replay the whole log against the stored orders table."""
     return replay_orders(replay_input(spark, location, policy))
 
 
 def replay_orders(inp: ReplayInput) -> OrderReplay:
+    """Public intake, admin bulk sync and deletions applied in arrival order to the orders table."""
     bounds = inp.bounds
     lo = bounds[0]
     # Public single orders.
@@ -245,19 +248,23 @@ def _final_orders(events: DataFrame) -> DataFrame:
 
 
 def order_intake(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every public single-order submission."""
     r = order_replay(spark, location)
     return r.intake.select("seq", "id", "outcome", F.col("retry_after").cast("int").alias("retry_after"))
 
 
 def order_bulk_sync(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome and accepted-element count of every admin bulk sync."""
     return order_replay(spark, location).bulk.select("seq", "outcome", F.col("count").cast("int").alias("count"))
 
 
 def order_deletion(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every admin order deletion and whether a row was removed."""
     return order_replay(spark, location).deletion.select("seq", "id", "outcome", "deleted")
 
 
 def order_change_log(spark: SparkSession, location: str) -> DataFrame:
+    """One row per change the log applies to the orders table, in order."""
     ev = order_replay(spark, location).events
     ev = ev.filter(F.col("effect").isin("insert", "update", "delete"))
     gone = F.col("effect") == "delete"
@@ -267,6 +274,7 @@ def order_change_log(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_orders_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    """Created public orders per day and sales channel, with distinct clients."""
     created = order_replay(spark, location).intake.filter(F.col("outcome") == "created")
     return created.groupBy(F.to_date("ts").alias("day"), "channel").agg(
         F.count(F.lit(1)).alias("orders"), F.countDistinct("client").alias("clients"))
@@ -290,10 +298,12 @@ class FeedbackReplay:
 
 
 def feedback_replay(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> FeedbackReplay:
+    """Replay the whole log against the stored feedback table."""
     return replay_feedback(replay_input(spark, location, policy))
 
 
 def replay_feedback(inp: ReplayInput) -> FeedbackReplay:
+    """Review intake, moderation and deletions applied in arrival order to the feedback table."""
     bounds = inp.bounds
     lo = bounds[0]
     staged, limiter = _limited_intake(inp, "/api/feedback", "feedback", T.FEEDBACK_LIMIT)
@@ -387,19 +397,23 @@ def _final_feedback(events: DataFrame) -> DataFrame:
 
 
 def feedback_intake(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every public review submission."""
     r = feedback_replay(spark, location)
     return r.intake.select("seq", "id", "type", "outcome", F.col("retry_after").cast("int").alias("retry_after"))
 
 
 def feedback_moderation(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every hide or show request and the hidden value it set."""
     return feedback_replay(spark, location).moderation.select("seq", "id", "hidden", "outcome")
 
 
 def feedback_deletion(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every admin review deletion and whether a row was removed."""
     return feedback_replay(spark, location).deletion.select("seq", "id", "outcome", "deleted")
 
 
 def moderation_history(spark: SparkSession, location: str) -> DataFrame:
+    """Per review, the moderation changes applied and whether it is still present."""
     r = feedback_replay(spark, location)
     ok = r.moderation.filter(F.col("outcome") == "ok")
     hist = ok.groupBy("id").agg(F.count(F.lit(1)).alias("changes"), F.max_by("hidden", "seq").alias("final_hidden"),
@@ -423,6 +437,7 @@ def _intake_rows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def duplicate_submissions(spark: SparkSession, location: str) -> DataFrame:
+    """Ids submitted more than once to public intake, with attempt counts."""
     rows = _intake_rows(spark, location).filter(F.col("outcome").isin("created", "duplicate id"))
     per = rows.groupBy("scope", "id").agg(F.count(F.lit(1)).alias("attempts"),
                                           F.count_if(F.col("outcome") == "duplicate id").alias("duplicates"),
@@ -432,11 +447,13 @@ def duplicate_submissions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def intake_rejections_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Daily public intake outcomes per scope."""
     rows = _intake_rows(spark, location)
     return rows.groupBy(F.to_date("ts").alias("day"), "scope", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def limit_denials_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Daily limiter hits, denials and denied clients per intake scope."""
     rows = _intake_rows(spark, location).filter(~F.col("outcome").isin("payload too large", "invalid json"))
     limited = F.col("outcome") == "too many requests"
     return rows.groupBy(F.to_date("ts").alias("day"), "scope").agg(
@@ -447,10 +464,12 @@ def limit_denials_daily(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- store
 
 def store_sync_frame(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """Store writes of a table folder with their outcomes and saved keys."""
     return sync_store_writes(replay_input(spark, location, policy))
 
 
 def sync_store_writes(inp: ReplayInput) -> DataFrame:
+    """Store writes key by key: outcome, saved keys and the parsed body."""
     writes = _route(inp, "/api/admin-store").filter(F.col("method").isin("PUT", "POST"))
     checked = I.store_write_validate(writes)
     empty = F.array().cast("array<string>")
@@ -461,6 +480,7 @@ def sync_store_writes(inp: ReplayInput) -> DataFrame:
 
 
 def store_sync(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome and saved keys of every admin store write."""
     return store_sync_frame(spark, location).select("seq", "outcome", "saved")
 
 
@@ -482,12 +502,14 @@ def store_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def store_key_history(spark: SparkSession, location: str) -> DataFrame:
+    """Per store key, how often the log rewrote it and who wrote it last."""
     w = _store_writes(spark, location)
     return w.groupBy("key").agg(F.count(F.lit(1)).alias("writes"), F.min("seq").alias("first_seq"),
                                 F.max("seq").alias("last_seq"), F.max_by("client", "seq").alias("last_client"))
 
 
 def write_store(spark: SparkSession, location: str, out_location: str) -> str:
+    """Replay the log and write the new store table; returns the snapshot path."""
     return write_table(store_table(spark, location), out_location, "admin_store")
 
 
