@@ -207,6 +207,27 @@ def unauthorized_admin_attempts(admin: DataFrame) -> DataFrame:
                                                  F.col("denied").cast("long").alias("denied"))
 
 
+# Reference query for the daily top clients over the raw request log (DuckDB).
+# The character list is the JavaScript white-space set that the client rule trims.
+TOP_CLIENTS_DAILY_SQL = """
+WITH ws AS (SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(160) || chr(5760)
+                   || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198)
+                   || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239)
+                   || chr(8287) || chr(12288) || chr(65279) AS c),
+r AS (SELECT DISTINCT ON (seq) seq, ts, client_ip, forwarded_for FROM http_requests),
+k AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+             coalesce(nullif(trim(coalesce(client_ip, ''), (SELECT c FROM ws)), ''),
+                      nullif(trim(split_part(coalesce(forwarded_for, ''), ',', 1), (SELECT c FROM ws)), ''),
+                      'unknown') AS client
+      FROM r),
+c AS (SELECT day, client, count(*) AS requests FROM k GROUP BY day, client)
+SELECT day, CAST(rank AS INTEGER) AS rank, client, requests FROM (
+  SELECT day, client, requests,
+         row_number() OVER (PARTITION BY day ORDER BY requests DESC, client ASC) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+
 def top_clients_daily(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest clients per day; ties by client text ascending."""
     per = log.select(F.to_date("ts").alias("day"), client_address("client_ip", "forwarded_for").alias("client"))
