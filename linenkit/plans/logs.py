@@ -98,6 +98,28 @@ def admin_action_trail(spark: SparkSession, location: str, policy: A.AccessPolic
     return df.select("seq", "ts", "action", "client", via.alias("via"), F.col("write").alias("allowed"))
 
 
+# Reference query for the daily log-quality report (DuckDB, over the raw request log).
+LOG_QUALITY_REPORT_SQL = """
+WITH ws AS (SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(160) || chr(5760)
+                   || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198)
+                   || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239)
+                   || chr(8287) || chr(12288) || chr(65279) AS c),
+all_rows AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows FROM http_requests GROUP BY 1),
+r AS (SELECT DISTINCT ON (seq) seq, ts, client_ip, forwarded_for FROM http_requests),
+l AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, ts,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+             coalesce(nullif(trim(coalesce(client_ip, ''), (SELECT c FROM ws)), ''),
+                      nullif(trim(split_part(coalesce(forwarded_for, ''), ',', 1), (SELECT c FROM ws)), ''),
+                      'unknown') AS client
+      FROM r),
+per AS (SELECT day, count(*) AS requests, count(*) FILTER (WHERE ts < before) AS late,
+               count(*) FILTER (WHERE client = 'unknown') AS no_client FROM l GROUP BY day)
+SELECT a.day, a.rows, coalesce(p.requests, 0) AS requests, a.rows - coalesce(p.requests, 0) AS copies,
+       coalesce(p.late, 0) AS late, coalesce(p.no_client, 0) AS no_client
+FROM all_rows a LEFT JOIN per p ON a.day = p.day
+"""
+
+
 def log_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """Daily rows, distinct requests, copies, late requests and requests without a client.
 

@@ -30,3 +30,10 @@ def test_top_clients_daily_matches_sql(spark, data_dir):
 def test_order_status_counts_matches_sql(spark, data_dir):
     site = os.path.join(data_dir, "sf0.01")
     assert _norm(stored.order_status_counts(spark, site).collect()) == _norm(_duck(site, ORDER_STATUS_COUNTS_SQL))
+
+
+def test_log_quality_report_matches_sql(spark, data_dir):
+    for sf in ("sf0.001", "sf0.01"):
+        site = os.path.join(data_dir, sf)
+        got = _norm(logs.log_quality_report(spark, site).collect())
+        assert got == _norm(_duck(site, logs.LOG_QUALITY_REPORT_SQL))
