@@ -34,6 +34,21 @@ class AccessPolicy:
     cookie_name: str = SESSION_COOKIE
 
 
+# Reference query for client attribution (DuckDB, over the raw request log); the
+# character list is the JavaScript white-space set.
+CLIENT_KEYS_SQL = """
+WITH ws AS (SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(160) || chr(5760)
+                   || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198)
+                   || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239)
+                   || chr(8287) || chr(12288) || chr(65279) AS c),
+r AS (SELECT DISTINCT ON (seq) seq, client_ip, forwarded_for FROM http_requests)
+SELECT seq, coalesce(nullif(trim(coalesce(client_ip, ''), (SELECT c FROM ws)), ''),
+                     nullif(trim(split_part(coalesce(forwarded_for, ''), ',', 1), (SELECT c FROM ws)), ''),
+                     'unknown') AS client
+FROM r
+"""
+
+
 def client_keys(log: DataFrame) -> DataFrame:
     """The client address each request is attributed to."""
     return log.select("seq", client_address("client_ip", "forwarded_for").alias("client"))

@@ -4,7 +4,7 @@ import os
 
 import duckdb
 
-from linenkit.operators.audit import TOP_CLIENTS_DAILY_SQL
+from linenkit.operators.audit import CLIENT_KEYS_SQL, TOP_CLIENTS_DAILY_SQL
 from linenkit.operators.documents import ORDER_STATUS_COUNTS_SQL
 from linenkit.plans import logs, stored
 
@@ -37,3 +37,8 @@ def test_log_quality_report_matches_sql(spark, data_dir):
         site = os.path.join(data_dir, sf)
         got = _norm(logs.log_quality_report(spark, site).collect())
         assert got == _norm(_duck(site, logs.LOG_QUALITY_REPORT_SQL))
+
+
+def test_client_keys_match_sql(spark, data_dir):
+    site = os.path.join(data_dir, "sf0.01")
+    assert _norm(logs.client_keys(spark, site).collect()) == _norm(_duck(site, CLIENT_KEYS_SQL))
