@@ -87,55 +87,62 @@ class Passages:
         return best
 
 
+def _blocks(benchmark: DataFrame, item_column: str, passage_column: str) -> Iterator[tuple[list[tuple[object, str]], pa.DataType]]:
+    """The distinct passages in blocks of about BLOCK_BYTES, and the type of their ids."""
+    items = benchmark.select(F.col(item_column).alias("item"), text_of(passage_column).alias("text")).distinct()
+    count = -(-(items.agg(F.sum(F.octet_length("text")).alias("size")).first().size or 0) // BLOCK_BYTES)
+    for i in range(count):
+        block = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == i).toArrow()
+        yield list(zip(block["item"].to_pylist(), block["text"].to_pylist())), block.schema.field("item").type
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, least: int = 13, id_column: str = "doc_id",
                   text_column: str = "text", item_column: str = "item_id", passage_column: str = "text") -> DataFrame:
-    """One row per benchmark passage found in a document: `id_column`, version, `item_column`, first_word, n_words, n_equal.
+    """One row per benchmark passage found in a document: `id_column`, `item_column`, first_word, n_words, n_equal.
 
-    Words are compared without case. Windows of 12 words meet where all words equal that one of
+    Words are compared without case. Windows of 12 words meet where all words are equal that one of
     five fixed masks looks at; around each meeting, a stretch of `least` words or more of which a
-    `share` is equal makes a find. Shorter passages and null texts are never found; version is a hash of the document's text, which
-    tells rows with equal ids apart. Each task holds BLOCK_BYTES of benchmark at a time; a larger benchmark is searched
-    block by block, each in a pass of its own over the documents.
+    `share` is equal makes a find. Shorter passages and null texts are never found; rows with equal or null
+    ids are searched one by one. Tasks hold BLOCK_BYTES of benchmark at a time; a larger benchmark is searched block by
+    block, each in a pass of its own over the documents.
     """
     small_batches(docs.sparkSession)
-    items = benchmark.select(F.col(item_column).alias("item"), text_of(passage_column).alias("text")).distinct()
-    sizes = items.agg(F.sum(F.octet_length("text")).alias("size")).first().size or 0
-    blocks = -(-sizes // BLOCK_BYTES)
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), text_of(text_column).alias("text"))
-    kinds = [texts.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()]
-    schema = f"id {kinds[0]}, version BIGINT, item {kinds[1]}, first_word BIGINT, n_words BIGINT, n_equal BIGINT"
-
-    def search(block: DataFrame) -> DataFrame:
-        passages = [tuple(row) for row in block.collect()]  # BLOCK_BYTES on average
-        item_type = block.limit(0).toArrow().schema.field("item").type
+    texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+    kinds = texts.schema["id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
+    names = ["id", "item", "first_word", "n_words", "n_equal"]
+    schema = f"id {kinds[0]}, item {kinds[1]}, first_word BIGINT, n_words BIGINT, n_equal BIGINT"
 
+    def search(passages: list[tuple[object, str]], item_type: pa.DataType) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = Passages(passages, share, least)
             for batch in batches:
                 found = [(row, *hit) for row, text in enumerate(batch.column("text").to_pylist()) for hit in index.find(text)]
                 rows, keys, *numbers = zip(*found) if found else ((),) * 5
-                rows = pa.array(rows, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(keys, item_type),
-                     *(pa.array(x, pa.int64()) for x in numbers)], ["id", "version", "item", "first_word", "n_words", "n_equal"])
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int32())), pa.array(keys, item_type),
+                                                  *(pa.array(x, pa.int64()) for x in numbers)], names)
 
         return texts.mapInArrow(run, schema)
 
-    if not blocks:
-        found = docs.sparkSession.createDataFrame([], schema)
-    else:
-        found = reduce(DataFrame.union, (search(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i)) for i in range(blocks)))
-    return found.withColumnsRenamed({"id": id_column, "item": item_column})
+    found = [search(*block) for block in _blocks(benchmark, item_column, passage_column)]
+    result = reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
+    return result.withColumnsRenamed({"id": id_column, "item": item_column})
 
 
-def without_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings) -> DataFrame:
-    """The rows of `docs` in which `find_passages` finds nothing."""
-    found = find_passages(docs, benchmark, id_column=id_column, text_column=text_column, **settings)
-    found = found.select(F.col(id_column).alias("found_id"), F.col("version").alias("found_version")).distinct()
-    return docs.join(found, docs[id_column].eqNullSafe(found["found_id"])
-                     & (F.xxhash64(docs[text_column]) == found["found_version"]), "left_anti")
+def without_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, least: int = 13, text_column: str = "text",
+                     item_column: str = "item_id", passage_column: str = "text") -> DataFrame:
+    """The rows of `docs`, with all their columns, in which `find_passages` finds nothing."""
+    small_batches(docs.sparkSession)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), text_of(text_column).alias("text"))
+    for passages, _ in _blocks(benchmark, item_column, passage_column):
+        def run(batches: Iterator[pa.RecordBatch], passages: list[tuple[object, str]] = passages) -> Iterator[pa.RecordBatch]:
+            index = Passages(passages, share, least)
+            for batch in batches:
+                yield batch.filter(pa.array([not index.find(text) for text in batch.column("text").to_pylist()], pa.bool_()))
+
+        rows = rows.mapInArrow(run, rows.schema)
+    return rows.select(*[F.col("whole")[c].alias(c) for c in docs.columns])
 
 
 def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
     """Every benchmark passage found in the documents."""
-    return find_passages(read(spark, location, "documents"), read(spark, location, "benchmark")).drop("version")
+    return find_passages(read(spark, location, "documents"), read(spark, location, "benchmark"))

@@ -66,8 +66,9 @@ class LogBilinear:
         """The classes before each token, and the mean input of its text so far. `place`: tokens before it in its text."""
         at = np.arange(len(classes))
         before = np.stack([np.where(place >= i, classes[np.maximum(at - i, 0)], len(self.inputs) - 1) for i in range(1, BEFORE + 1)])
-        total = np.vstack([np.zeros((1, SIZE)), np.cumsum(self.inputs[classes], axis=0, dtype=np.float64)])
-        return before, ((total[at] - total[at - place]) / np.maximum(place, 1)[:, None]).astype(np.float32)
+        total = np.zeros((SIZE, len(classes) + 1))
+        np.cumsum(self.inputs.T[:, classes], axis=1, dtype=np.float64, out=total[:, 1:])
+        return before, ((total[:, :-1] - total[:, at - place]) / np.maximum(place, 1)).T.astype(np.float32)
 
     def hidden(self, before: np.ndarray, mean: np.ndarray) -> np.ndarray:
         return sum(self.inputs[b] * p for b, p in zip(before, self.places)) + mean * self.history

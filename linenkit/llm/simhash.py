@@ -195,6 +195,13 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_colum
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def first_of_each(docs: DataFrame, words: int = 4, distance: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of `docs` whose id is the smallest in its group of near-copies. Rows that share an id, null included, stay or go together."""
+    groups = near_duplicates(docs, words, distance, id_column, text_column)
+    first = groups.where(F.col("component_id").eqNullSafe(F.col(id_column))).select(F.col(id_column).alias("first_id")).distinct()
+    return docs.join(first, F.col(id_column).eqNullSafe(F.col("first_id")), "left_semi")
+
+
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """The group of near-copies that each document belongs to."""
     return near_duplicates(read(spark, location, "documents"))
