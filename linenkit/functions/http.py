@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from linenkit.functions.text import col_, js_trim
 
 
+# A URL as browsers read it: outer control characters and spaces don't count, nor does the number of slashes.
+_URL = r"^[\x00-\x20]*([A-Za-z][A-Za-z0-9+.-]*):[/\\]*([^/\\?#]*)([^?#]*)"
+
+
 def url_path(url) -> Column:
-    return F.try_parse_url(col_(url), F.lit("PATH"))
+    """The path of a URL; empty if it has no scheme. Characters that a strict parser refuses do no harm."""
+    return F.regexp_extract(col_(url), _URL, 3)
 
 
 def route_of(url) -> Column:
@@ -20,11 +25,13 @@ def route_of(url) -> Column:
 def query_param(url, name: str) -> Column:
     """First value of a query parameter, percent-decoded with '+' read as a space.
 
-    NULL when the parameter is absent. An escape that is not valid stays as
+    NULL when the parameter is absent, empty when it has no value. An escape that is not valid stays as
     written, as URLSearchParams leaves it.
     """
-    raw = F.try_parse_url(col_(url), F.lit("QUERY"), F.lit(name))
-    return F.coalesce(F.try_url_decode(raw), F.regexp_replace(raw, "\\+", " "))
+    query = F.concat(F.lit("&"), F.regexp_extract(col_(url), r"^[^?#]*\?([^#]*)", 1))
+    found = f"&{name}(?:=([^&]*))?(?=&|$)"
+    raw = F.regexp_replace(F.regexp_extract(query, found, 1), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.when(query.rlike(found), F.try_url_decode(raw))
 
 
 def client_address(client_ip, forwarded_for) -> Column:
@@ -40,15 +47,13 @@ def client_address(client_ip, forwarded_for) -> Column:
 
 def _host_key(url) -> Column:
     """Lower-cased host plus any port that is not the scheme's default; NULL if unparseable."""
-    u = col_(url)
-    scheme = F.lower(F.try_parse_url(u, F.lit("PROTOCOL")))
-    host = F.lower(F.try_parse_url(u, F.lit("HOST")))
-    authority = F.try_parse_url(u, F.lit("AUTHORITY"))
-    hostport = F.regexp_replace(authority, "^.*@", "")
-    port = F.regexp_extract(hostport, ":([0-9]*)$", 1)
+    u = F.regexp_replace(col_(url), r"[\x00-\x20]+$", "")
+    scheme = F.lower(F.regexp_extract(u, _URL, 1))
+    hostport = F.regexp_replace(F.lower(F.regexp_extract(u, _URL, 2)), "^.*@", "")
+    parts = r"^(\[[0-9a-f:.]+\]|[^\x00-\x20:<>\[\]^|%]+)(?::0*([0-9]{0,5}))?$"
+    host, port = F.regexp_extract(hostport, parts, 1), F.regexp_extract(hostport, parts, 2)
     default = ((scheme == "https") & (port == "443")) | ((scheme == "http") & (port == "80")) | (port == "")
-    key = F.when(default, host).otherwise(F.concat(host, F.lit(":"), F.regexp_replace(port, "^0+(?=[0-9])", "")))
-    return F.when(host.isNotNull() & (host != "") & scheme.isNotNull(), key)
+    return F.when((host != "") & (scheme != ""), F.when(default, host).otherwise(F.concat_ws(":", host, port)))
 
 
 def origin_ok(origin, url) -> Column:

@@ -79,17 +79,21 @@ _DECIMAL_TEXT = "^[+-]?((([0-9]+(\\.[0-9]*)?)|(\\.[0-9]+))([eE][+-]?[0-9]+)?|Inf
 _RADIX_TEXT = "^0([xX][0-9a-fA-F]+|[oO][0-7]+|[bB][01]+)$"
 
 
+def _radix_number(text: Column) -> Column:
+    """The value of 0x, 0o and 0b text of any length, as a double."""
+    marker = F.lower(F.substring(text, 2, 1))
+    base = F.when(marker == "x", 16.0).when(marker == "o", 8.0).otherwise(2.0)
+    digits = F.regexp_extract_all(F.lower(F.substring(text, 3, 1 << 30)), F.lit("[0-9a-f]"), F.lit(0))
+    return F.aggregate(digits, F.lit(0.0), lambda total, digit: total * base + F.instr(F.lit("123456789abcdef"), digit))
+
+
 def js_number_of_text(s) -> Column:
     """JavaScript ``Number(text)``: trims, reads decimal, exponent, 0x/0o/0b and Infinity forms."""
     t = js_trim(col_(s))
-    digits = F.substring(t, 3, 1 << 30)
-    marker = F.lower(F.substring(t, 2, 1))
-    radix = (F.when(marker == "x", F.conv(digits, 16, 10)).when(marker == "o", F.conv(digits, 8, 10))
-             .otherwise(F.conv(digits, 2, 10))).try_cast("double")
     return (F.when(t.isNull(), F.lit(NAN))
             .when(t == "", F.lit(0.0))
             .when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
-            .when(t.rlike(_RADIX_TEXT), radix)
+            .when(t.rlike(_RADIX_TEXT), _radix_number(t))
             .otherwise(F.lit(NAN)))
 
 
@@ -277,12 +281,8 @@ def with_js_numbers(df, fields: dict):
     cols = []
     for out in fields:
         ev, et, n, s = (G.col(f"_ev_{out}"), G.col(f"_et_{out}"), G.col(f"_n_{out}"), G.col(f"_s_{out}"))
-        digits = G.substring(s, 3, 1 << 30)
-        marker = G.lower(G.substring(s, 2, 1))
-        radix = (G.when(marker == "x", G.conv(digits, 16, 10)).when(marker == "o", G.conv(digits, 8, 10))
-                 .otherwise(G.conv(digits, 2, 10))).try_cast("double")
         text_number = (G.when(s == "", G.lit(0.0)).when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
-                       .when(s.rlike(_RADIX_TEXT), radix).otherwise(G.lit(NAN)))
+                       .when(s.rlike(_RADIX_TEXT), _radix_number(s)).otherwise(G.lit(NAN)))
         scalar = (G.when(et.isNull(), G.lit(NAN)).when(et == "null", G.lit(0.0))
                   .when(et == "boolean", G.when(G.try_variant_get(ev, "$", "boolean"), 1.0).otherwise(0.0))
                   .when(et == "number", G.try_variant_get(ev, "$", "double"))

@@ -233,7 +233,7 @@ def public_projection(df: DataFrame, keep: list[str]) -> DataFrame:
         _falsy_text("recommend").alias("recommend"), _falsy_text("submittedAt").alias("submitted_at"),
         thumbnails(F.col("f_photos")).alias("photos"))
     rows = with_masked_name(rows, "_name_raw", "name")
-    star_out = F.when(is_finite("_star") & (F.col("_star") != 0), F.col("_star").cast("long")).otherwise(
+    star_out = F.when(is_finite("_star") & (F.col("_star") != 0), F.col("_star").try_cast("long")).otherwise(
         F.lit(0).cast("long"))
     return rows.select(*keep, "id", "name", star_out.alias("star"), utf16_left("_title", 120).alias("title"),
                        utf16_left("_body", 2000).alias("body"), utf16_left("_impr", 2000).alias("improvement"),

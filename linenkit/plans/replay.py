@@ -37,9 +37,6 @@ def _with_client(df: DataFrame) -> DataFrame:
     return df.withColumn("client", client_address("client_ip", "forwarded_for"))
 
 
-_ENRICHED: dict = {}
-
-
 def enrich_requests(log: DataFrame, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
     """Distinct requests to the three handlers with client, path, write access and body checks."""
     log = _with_client(log).withColumn("path", url_path("url"))
@@ -55,19 +52,14 @@ def enrich_requests(log: DataFrame, policy: A.AccessPolicy = SITE_POLICY) -> Dat
 
 
 def enriched_log(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
-    """The enriched distinct log of a table folder, checkpointed once per session.
+    """The enriched distinct log of a table folder, checkpointed.
 
-    The order, review and store replays share this one pass over the raw log,
-    and their plans stay small because they start from the checkpoint.
+    A replay passes over the raw log once, and its plans stay small because they start from the
+    checkpoint. Each call reads the log as it is then.
     """
     from linenkit.session import checkpoint_dir
-    cache_key = (spark.sparkContext.applicationId, location, policy)
-    if cache_key in _ENRICHED:
-        return _ENRICHED[cache_key]
     checkpoint_dir(spark)
-    out = enrich_requests(requests(spark, location), policy).checkpoint(eager=True)
-    _ENRICHED[cache_key] = out
-    return out
+    return enrich_requests(requests(spark, location), policy).checkpoint(eager=True)
 
 
 @dataclass

@@ -9,11 +9,9 @@ so even a very large group of copies is combined map-side before any shuffle.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from linenkit.session import apply_required_conf
 
@@ -39,8 +37,17 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """"folder", "file" or None if there is nothing, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(target):
+        return None
+    return "folder" if files.getFileStatus(target).isDirectory() else "file"
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Scan one table with its fixed schema; a missing table reads as empty.
+    """Scan one table with its fixed schema; a missing table reads as empty, a missing folder is an error.
 
     Also applies the session settings the operators rely on (UTC time, JSON
     objects whose repeated keys keep the last value), so jobs give the same
@@ -49,13 +56,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     apply_required_conf(spark)
     schema = SCHEMAS.get(name)
     path = table_path(location, name)
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
+    if schema and path_kind(spark, path) is None:
+        if path_kind(spark, location) is None:
+            raise FileNotFoundError(location)
         return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def write_table(df: DataFrame, location: str, name: str, partition_by: list[str]
     else to a fresh ``<name>-<id>.parquet`` beside it.
     """
     path = table_path(location, name)
-    if os.path.exists(path):
+    if path_kind(df.sparkSession, path):
         path = f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}.parquet"
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linenkit.operators.audit import AccessPolicy, with_access
-from linenkit.streaming.limiter import DEFAULT_LATENESS, _scratch, read_log_stream, run_to_table
+from linenkit.streaming.limiter import _scratch, read_log_stream, run_to_table
 
 
-def access_audit_stream(log: DataFrame, policy: AccessPolicy, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def access_audit_stream(log: DataFrame, policy: AccessPolicy) -> DataFrame:
     """Read and write decisions per request as the log arrives.
 
-    Copies of a request are dropped within the tolerated lateness, so each
-    ``seq`` is decided once; token expiry is judged at the request's own time.
+    The numbers of all requests seen are kept, so each ``seq`` is decided once
+    however late a row or its copy comes; token expiry is judged at the request's own time.
     The session secret enters through a joined one-row frame, never as a
     literal of the plan.
     """
-    distinct = log.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
+    distinct = log.dropDuplicates(["seq"])
     return with_access(distinct, policy).select("seq", "read", "write", "reason")
 
 
