@@ -77,18 +77,22 @@ class LogBilinear:
         """Natural logarithm of each token's class probability, over all classes one."""
         before, mean = self.context(classes, place)
         out = np.empty(len(classes))
-        for a in range(0, len(classes), BATCH):
-            scores = self.hidden(before[:, a:a + BATCH], mean[a:a + BATCH]) @ self.outputs.T + self.bias
-            own = scores[np.arange(len(scores)), classes[a:a + BATCH]]
-            top = scores.max(axis=1, keepdims=True)
-            out[a:a + BATCH] = own - top[:, 0] - np.log(np.exp(scores - top).sum(axis=1))
+        step, ones = 256, np.ones(len(self.bias), np.float32)  # so few rows of scores stay in a core's own cache
+        for a in range(0, len(classes), step):
+            scores = self.hidden(before[:, a:a + step], mean[a:a + step]) @ self.outputs.T
+            scores += self.bias
+            own, top = scores[np.arange(len(scores)), classes[a:a + step]], scores.max()
+            if top > 30:  # else no sum can overflow
+                scores -= scores.max(axis=1, keepdims=True)
+                own = scores[np.arange(len(scores)), classes[a:a + step]]
+            out[a:a + step] = own - np.log(np.exp(scores, out=scores) @ ones)
         return out
 
     def train(self, classes: np.ndarray, place: np.ndarray, shares: np.ndarray, sums: list[np.ndarray], rng: np.random.Generator) -> None:
         """One pass of noise-contrastive estimation: tell each token from NOISE ones drawn by frequency. `sums`: squared gradients so far."""
         before, mean = self.context(classes, place)
         log_noise = np.log(NOISE * shares).astype(np.float32)
-        sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+        sigmoid = lambda x: 0.5 * np.tanh(0.5 * x) + 0.5
         for a in range(0, len(classes), BATCH):
             near, far, true = before[:, a:a + BATCH], mean[a:a + BATCH], classes[a:a + BATCH]
             hidden = self.hidden(near, far)
@@ -99,7 +103,7 @@ class LogBilinear:
             outputs, bias = _scatter(true, off_true[:, None] * hidden, len(shares)), np.bincount(true, off_true, len(shares))
             np.add.at(outputs, noise, off_noise.T @ hidden)
             np.add.at(bias, noise, off_noise.sum(axis=0))
-            inputs = sum(_scatter(b, to_hidden * p, len(self.inputs)) for b, p in zip(near, self.places))
+            inputs = _scatter(near.ravel(), (to_hidden * self.places[:, None]).reshape(-1, SIZE), len(self.inputs))
             places = np.stack([(to_hidden * self.inputs[b]).sum(axis=0) for b in near])
             for part, total, step in zip(self.parts(), sums, (inputs, outputs, bias, places, (to_hidden * far).sum(axis=0))):
                 step = step / len(true)
@@ -109,7 +113,8 @@ class LogBilinear:
 
 def _scatter(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sums of `values` by row number."""
-    return np.stack([np.bincount(rows, column, size) for column in values.T], axis=1)
+    cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
+    return np.bincount(cells, values.ravel(), size * SIZE).reshape(size, SIZE)
 
 
 @dataclass
