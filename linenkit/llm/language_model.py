@@ -64,11 +64,16 @@ class LogBilinear:
 
     def context(self, classes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The classes before each token, and the mean input of its text so far. `place`: tokens before it in its text."""
-        at = np.arange(len(classes))
-        before = np.stack([np.where(place >= i, classes[np.maximum(at - i, 0)], len(self.inputs) - 1) for i in range(1, BEFORE + 1)])
+        before = np.full((BEFORE, len(classes)), len(self.inputs) - 1)
+        for i, row in enumerate(before, 1):
+            row[i:] = classes[:-i]
+            row[place < i] = len(self.inputs) - 1
         total = np.zeros((SIZE, len(classes) + 1))
         np.cumsum(self.inputs.T[:, classes], axis=1, dtype=np.float64, out=total[:, 1:])
-        return before, ((total[:, :-1] - total[:, at - place]) / np.maximum(place, 1)).T.astype(np.float32)
+        starts = np.flatnonzero(place == 0)
+        mean = total[:, :-1] - np.repeat(total[:, starts], np.diff(np.append(starts, len(classes))), axis=1)
+        mean /= np.maximum(place, 1)
+        return before, np.ascontiguousarray(mean.T, dtype=np.float32)
 
     def hidden(self, before: np.ndarray, mean: np.ndarray) -> np.ndarray:
         return sum(self.inputs[b] * p for b, p in zip(before, self.places)) + mean * self.history
