@@ -151,7 +151,7 @@ class Vocabulary:
         return classes, place
 
 
-def _texts_by_size(batches: Iterator[pa.RecordBatch], words: int = 50_000) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+def _texts_by_size(batches: Iterator[pa.RecordBatch], words: int = 20_000) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
     """Slices of the batches with their tokens, of about `words` tokens each."""
     for batch in batches:
         start, group, size = 0, [], 0
