@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linenkit.llm.tables import read, small_batches, text_of
+from linenkit.llm.tables import read, small_batches, stored, text_of
 
 #: Where a unit ends: the end of a line, or white space after a sentence.
 BREAK = re.compile(r"\s*\n\s*|(?<=[.!?])\s+")
@@ -96,7 +96,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 8, id_column: str = "doc_id
                 [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(places, pa.int32()),
                  pa.array(highs, pa.int64()), pa.array(lows, pa.int64())], ["id", "version", "place", "high", "low"])
 
-    found = texts.mapInArrow(split, f"id {kind}, version BIGINT, place INT, high BIGINT, low BIGINT")
+    # Written once, since both the search for shared units and the join with them read it.
+    found = stored(texts.mapInArrow(split, f"id {kind}, version BIGINT, place INT, high BIGINT, low BIGINT"), "text-units")
     shared = found.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     later = (found.join(shared, ["high", "low"]).where("first IS NOT NULL AND (id IS NULL OR id > first)")
              .groupBy("id", "version").agg(F.collect_set("place").alias("later")))
