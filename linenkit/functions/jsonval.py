@@ -171,6 +171,39 @@ def _number_variant_text(v) -> Column:
     return F.when(raw.rlike("^-?[0-9]{1,15}$"), raw).otherwise(js_number_text(F.try_variant_get(v, "$", "double")))
 
 
+def compact_json(text) -> Column:
+    """Valid JSON text as ``JSON.stringify`` writes it, with object members in the order given.
+
+    White space between tokens goes, numbers take their shortest form and only what has to be
+    escaped stays so. A key repeated inside one object stays repeated.
+    """
+    # Valid JSON holds no raw control characters but white space, so two of them can stand for
+    # escaped backslashes and quotes; every quote left then begins or ends a string.
+    marked = F.replace(F.replace(col_(text), F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+
+    def string(piece: Column) -> Column:
+        sent = F.replace(F.replace(piece, F.lit("\x01"), F.lit("\\\\")), F.lit("\x02"), F.lit('\\"'))
+        written = F.to_json(F.try_parse_json(F.concat(F.lit('"'), sent, F.lit('"'))))
+        return F.when(piece.rlike("[\\x01\\x02\\\\]"), F.substring(written, F.lit(2), F.length(written) - 2)).otherwise(piece)
+
+    def number(token: Column) -> Column:
+        value = token.try_cast("double")
+        return F.when(token.rlike("^-?[1-9][0-9]{0,14}$|^[^-0-9]"), token).when(is_finite(value), js_number_text(value)).otherwise("null")
+
+    def between(piece: Column) -> Column:
+        tokens = F.regexp_extract_all(F.translate(piece, " \t\r\n", ""), F.lit("[-0-9][-+.0-9eE]*|[^-0-9]+"), F.lit(0))
+        return F.array_join(F.transform(tokens, number), "")
+
+    pieces = F.transform(F.split(marked, '"'), lambda piece, i: F.when(i % 2 == 1, string(piece)).otherwise(between(piece)))
+    return F.array_join(pieces, '"')
+
+
+def member_text(text, name) -> Column:
+    """The compact JSON text of an object's member ``name``, taken from the object's own text."""
+    members = F.map_entries(F.from_json(col_(text), "map<string,string>"))
+    return compact_json(F.try_element_at(F.filter(members, lambda m: m["key"] == name), F.lit(-1))["value"])
+
+
 def _scalar_string(v: Column, t: Column) -> Column:
     return (F.when(t == "string", F.try_variant_get(v, "$", "string"))
             .when(t == "number", _number_variant_text(v))

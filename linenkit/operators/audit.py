@@ -21,6 +21,7 @@ from linenkit.functions.text import header_trim, js_trim, utf16_length
 
 SESSION_COOKIE = "adm_session"
 MAX_TOKEN_LEN = 512
+NOT_CONFIGURED = "admin auth not configured"
 TOKEN_STATES = ["valid", "expired", "bad signature", "malformed", "empty"]
 
 
@@ -157,15 +158,17 @@ def with_access(log: DataFrame, policy: AccessPolicy) -> DataFrame:
     session cookie is present, valid or not. A malformed cookie escape denies both.
     """
     df = with_cookie_facts(log, policy)
+    # Compared by hash, so that printed plans and event logs don't hold the key.
     key_ok = F.lit(False) if policy.api_key is None else F.coalesce(
-        header_trim(F.col("api_key")) == F.lit(policy.api_key), F.lit(False))
+        F.sha2(header_trim(F.col("api_key")).cast("binary"), 256)
+        == F.lit(hashlib.sha256(policy.api_key.encode()).hexdigest()), F.lit(False))
     df = df.withColumn("key_ok", key_ok).withColumn("origin_ok", origin_ok("origin", "url"))
     read = ~F.col("cookie_bad") & (F.coalesce(F.col("token_state") == "valid", F.lit(False)) | F.col("key_ok"))
     session_present = F.coalesce(F.col("token") != "", F.lit(False))
     write = read & (~session_present | F.col("origin_ok"))
     if not policy.configured:
         return (df.withColumn("read", F.lit(False)).withColumn("write", F.lit(False))
-                .withColumn("reason", F.lit("admin auth not configured")))
+                .withColumn("reason", F.lit(NOT_CONFIGURED)))
     df = df.withColumn("read", read).withColumn("write", write)
     return df.withColumn("reason", F.when(F.col("write"), F.lit(None).cast("string"))
                          .when(F.col("cookie_bad"), F.lit("malformed cookie"))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linenkit.functions.http import route_of, url_path
-from linenkit.functions.jsonval import (as_array, as_map, js_string, js_truthy, json_type_of_text, parse_strict,
-                                        vfield, vtype)
+from linenkit.functions.jsonval import (as_array, as_map, js_string, js_truthy, json_type_of_text, member_text,
+                                        parse_strict, vfield, vtype)
 from linenkit.functions.scan import fence
 from linenkit.functions.text import js_trim, utf16_is_cut, utf16_left, utf16_length
 from linenkit.operators.documents import COLLECTION_KEYS, FLAGS_KEY
@@ -118,15 +118,18 @@ def admin_order_validate(elements: DataFrame) -> DataFrame:
                        "order_no", "status", "rent_status", "element")
 
 
-def flatten_value(v: Column, t: Column) -> Column:
+NESTED = ("array", "object")
+
+
+def flatten_value(v: Column, t: Column, nested_text: Column) -> Column:
     """A member value as the site stores it: strings cut to 2,000 units, scalars kept,
     arrays and objects turned into their compact JSON text (also cut)."""
-    as_text = F.when(t == "string", F.try_variant_get(v, "$", "string")).when(t.isin("array", "object"), F.to_json(v))
-    return F.when(t.isin("string", "array", "object"), utf16_left(as_text, MAX_STRING).cast("variant")).otherwise(v)
+    as_text = F.when(t == "string", F.try_variant_get(v, "$", "string")).when(t.isin(*NESTED), nested_text)
+    return F.when(t.isin("string", *NESTED), utf16_left(as_text, MAX_STRING).cast("variant")).otherwise(v)
 
 
 def with_flattened(df: DataFrame, drop: list[str], max_fields: int) -> DataFrame:
-    """Flatten an object body: ``flat`` (map<string, variant>), ``kept``, ``dropped``,
+    """Flatten an object body (``body`` and ``parsed``): ``flat`` (map<string, variant>), ``kept``, ``dropped``,
     ``cut_strings``, ``nested`` and ``too_many``.
 
     A repeated key counts once with its last value. More than ``max_fields``
@@ -136,19 +139,20 @@ def with_flattened(df: DataFrame, drop: list[str], max_fields: int) -> DataFrame
     df = df.withColumn("_members", members)
     kept = F.map_filter("_members", lambda k, v: ~k.isin(drop))
     df = df.withColumn("_kept", kept).withColumn("_kept_t", F.transform_values("_kept", lambda k, v: vtype(v)))
+    # Nested values keep the order of their members, which only the body's text has.
+    df = df.withColumn("_texts", F.transform_values("_kept_t", lambda k, t: F.when(t.isin(*NESTED), member_text("body", k))))
     types = F.map_values("_kept_t")
-    values = F.map_values("_kept")
-    both = F.arrays_zip(values.alias("v"), types.alias("t"))
+    both = F.arrays_zip(F.map_values("_kept").alias("v"), types.alias("t"), F.map_values("_texts").alias("text"))
     df = df.withColumn("kept", F.size("_kept").cast("int"))
     df = df.withColumn("dropped", (F.size("_members") - F.size("_kept")).cast("int"))
-    df = df.withColumn("nested", F.size(F.filter(types, lambda t: t.isin("array", "object"))).cast("int"))
+    df = df.withColumn("nested", F.size(F.filter(types, lambda t: t.isin(*NESTED))).cast("int"))
     df = df.withColumn("cut_strings", F.size(F.filter(both, lambda x: (
         F.when(x["t"] == "string", utf16_is_cut(F.try_variant_get(x["v"], "$", "string"), MAX_STRING))
-        .when(x["t"].isin("array", "object"), utf16_is_cut(F.to_json(x["v"]), MAX_STRING))
+        .when(x["t"].isin(*NESTED), utf16_is_cut(x["text"], MAX_STRING))
         .otherwise(F.lit(False))))).cast("int"))
     df = df.withColumn("too_many", F.col("kept") > max_fields)
-    flat = F.map_zip_with("_kept", "_kept_t", lambda k, v, t: flatten_value(v, t))
-    return df.withColumn("flat", F.when(~F.col("too_many"), flat)).drop("_members", "_kept", "_kept_t")
+    flat = F.map_zip_with("_kept", "_texts", lambda k, v, text: flatten_value(v, vtype(v), text))
+    return df.withColumn("flat", F.when(~F.col("too_many"), flat)).drop("_members", "_kept", "_kept_t", "_texts")
 
 
 def id_text_of(flat: Column) -> Column:
@@ -171,7 +175,7 @@ def id_validation(objects: DataFrame) -> DataFrame:
     members = as_map("parsed")
     raw = F.element_at(members, F.lit("id"))
     rows = objects.withColumn("_id", raw).withColumn("_id_t", vtype("_id"))
-    flat_id = flatten_value(F.col("_id"), F.col("_id_t"))
+    flat_id = flatten_value(F.col("_id"), F.col("_id_t"), member_text("body", F.lit("id")))
     rows = rows.withColumn("_fid", flat_id).withColumn("_fid_t", vtype("_fid"))
     id_text = F.when(F.col("_fid_t").isNull() | (F.col("_fid_t") == "null"), F.lit("")).otherwise(
         js_string("_fid", "_fid_t"))

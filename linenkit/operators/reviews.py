@@ -261,12 +261,14 @@ def review_feed(visible: DataFrame, limit_text: str | None = None) -> DataFrame:
     """Newest visible reviews up to the granted page size, as privacy-safe rows.
 
     Newest first, with unknown creation times first as the source database
-    sorts them. Only the page is projected: masking runs on at most 500 rows.
+    sorts them. The page is chosen by its keys alone, so only its own documents, at most 500, are
+    moved and projected.
     """
     n = visible.sparkSession.range(1).select(page_size(F.lit(limit_text).cast("string")).alias("n")).first()["n"]
     order = [F.col("created_at").desc_nulls_first(), F.col("created_seq").desc_nulls_first(), F.col("id").desc()]
-    page = visible.select("id", "created_at", "created_seq", "doc").orderBy(*order).limit(n)
-    ranked = page.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    page = visible.select("id", "created_at", "created_seq").orderBy(*order).limit(n)
+    page = page.select("id", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+    ranked = visible.select("id", "doc").join(F.broadcast(page), "id")  # a page has at most MAX_PAGE rows
     return public_projection(ranked, ["rank"]).select("rank", *PUBLIC_COLUMNS)
 
 

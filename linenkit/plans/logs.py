@@ -1,8 +1,9 @@
 """Jobs over the request log: audits, limiter labels and validation reports.
 
-Each job reads the log once, removes copies of a request (rows equal in
-``seq``) and applies row-local operators; only grouping reports and the
-limiter shuffle further.
+Each job reads the log once, applies row-local operators and removes copies of a
+request (rows equal in ``seq``). Jobs that read bodies remove copies last, from
+their narrow results: copies are exact, so they give equal rows, and no body is
+shuffled. Only grouping reports and the limiter shuffle further.
 """
 
 from __future__ import annotations
@@ -14,13 +15,16 @@ from linenkit.functions.http import client_address, url_path
 from linenkit.operators import audit as A
 from linenkit.operators import intake as I
 from linenkit.operators import throttle as T
-from linenkit.sources.tables import read_logins, read_requests, read_table
+from linenkit.sources.tables import distinct_requests, read_logins, read_requests, read_table
 
 # Admin access settings of the logged deployment: the session-token secret,
 # the admin API key and the session cookie's name.
 SITE_POLICY = A.AccessPolicy(configured=True, secret="demo-session-secret-4417", api_key="adm-7d41c09e55b2f8a3",
                              cookie_name="adm_session")
 
+# How long an admin session lasts after its login.
+SESSION_SECONDS = 28_800
+
 
 def log_bounds(spark: SparkSession, location: str) -> tuple[int, int]:
     """Arrival-order slicing for the limiter, taken from the raw log's ``seq`` column."""
@@ -32,6 +36,11 @@ def requests(spark: SparkSession, location: str) -> DataFrame:
     return read_requests(spark, location)
 
 
+def logged_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The log as written, copies included."""
+    return read_table(spark, location, "http_requests")
+
+
 def client_keys(spark: SparkSession, location: str) -> DataFrame:
     """The client address each request is attributed to."""
     return A.client_keys(requests(spark, location))
@@ -59,15 +68,15 @@ def access_audit(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
 
 def admin_requests(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
     """Requests that need admin access, with their need, action, client and decision."""
-    log = requests(spark, location)
-    parsed = I.with_payload(log.filter((F.col("method") == "POST") & (url_path("url") == "/api/orders")))
-    parsed = parsed.select("seq", "json_type")
-    df = log.join(parsed, "seq", "left")
+    bulk_body = F.when((F.col("method") == "POST") & (url_path("url") == "/api/orders"), F.col("body"))
+    df = I.with_payload(logged_rows(spark, location).withColumn("body", bulk_body))
     df = A.with_admin_need(df).filter(F.col("need").isNotNull())
     df = A.with_access(df, policy)
-    df = df.withColumn("client", client_address("client_ip", "forwarded_for"))
     granted = F.when(F.col("need") == "write", F.col("write")).otherwise(F.col("read"))
-    return df.withColumn("denied", ~granted)
+    df = df.select("seq", "ts", "need", "action", "write", "origin", "origin_ok", "token_state", "key_ok",
+                   F.coalesce(F.col("token") != "", F.lit(False)).alias("session_present"),
+                   client_address("client_ip", "forwarded_for").alias("client"), (~granted).alias("denied"))
+    return distinct_requests(df)
 
 
 def session_token_health(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
@@ -86,7 +95,7 @@ def cross_origin_cookie_writes(spark: SparkSession, location: str,
                                policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
     """Admin writes carrying a session cookie from a foreign or unparseable origin."""
     df = admin_requests(spark, location, policy).filter(F.col("need") == "write")
-    df = df.filter(F.coalesce(F.col("token") != "", F.lit(False)) & ~F.col("origin_ok"))
+    df = df.filter(F.col("session_present") & ~F.col("origin_ok"))
     return df.select("seq", "client", "origin", F.col("token_state").alias("token_state"), "key_ok")
 
 
@@ -196,68 +205,89 @@ def login_throttle(spark: SparkSession, location: str) -> DataFrame:
     return decided.unionByName(forbidden.withColumn("retry_after", F.col("retry_after").cast("int")))
 
 
+def admin_change_logins(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
+    """The login behind each admin change made through a session, and whether that login explains it.
+
+    It is the client's latest successful login before the change; it explains changes
+    up to SESSION_SECONDS after it. Both logs number arrivals on one clock.
+    """
+    changes = admin_action_trail(spark, location, policy).filter((F.col("via") == "session") & F.col("allowed"))
+    times = read_logins(spark, location).select("seq", "ts")
+    logins = login_throttle(spark, location).filter(F.col("outcome") == "ok").select("seq", "client").join(times, "seq")
+    events = changes.select("seq", "ts", "client", "action").unionByName(logins, allowMissingColumns=True)
+    events = events.withColumn("_login", F.when(F.col("action").isNull(), F.struct("seq", "ts")))
+    lo, width = log_bounds(spark, location)
+    # A change can share its number with a login, which then isn't before it.
+    order = ["seq", F.col("action").isNull()]
+    traced = T.prefix_max_before(events, ["client"], order, "_login", "_last", lo, width).filter(F.col("action").isNotNull())
+    age = F.unix_micros("ts") - F.unix_micros("_last.ts")
+    return traced.select("seq", "action", "client", F.col("_last.seq").alias("login_seq"),
+                         F.coalesce(age <= SESSION_SECONDS * 1_000_000, F.lit(False)).alias("explained"))
+
+
 def _parsed_posts(spark: SparkSession, location: str, path: str) -> DataFrame:
-    log = requests(spark, location)
+    """Parsed POSTs of one route, copies included."""
+    log = logged_rows(spark, location)
     return I.with_payload(log.filter((F.col("method") == "POST") & (url_path("url") == path)))
 
 
 def payload_parse(spark: SparkSession, location: str) -> DataFrame:
     """Length cap and strict JSON parse of every write body."""
-    return I.payload_parse(requests(spark, location))
+    return distinct_requests(I.payload_parse(logged_rows(spark, location)))
 
 
 def bulk_explode(spark: SparkSession, location: str) -> DataFrame:
     """Bulk order bodies as one row per element."""
     bulk = _parsed_posts(spark, location, "/api/orders").filter(F.col("json_type") == "array")
-    return I.bulk_explode(bulk).drop("element")
+    return I.bulk_explode(bulk).drop("element").dropDuplicates(["seq", "pos"])
 
 
 def admin_order_validate(spark: SparkSession, location: str) -> DataFrame:
     """Minimal validation of bulk order elements."""
     bulk = _parsed_posts(spark, location, "/api/orders").filter(F.col("json_type") == "array")
-    return I.admin_order_validate(I.bulk_explode(bulk)).drop("element")
+    return I.admin_order_validate(I.bulk_explode(bulk)).drop("element").dropDuplicates(["seq", "pos"])
 
 
 def document_flatten(spark: SparkSession, location: str) -> DataFrame:
     """Flattening counts of public order documents."""
     objects = _parsed_posts(spark, location, "/api/orders").filter(F.col("json_type") == "object")
-    return I.document_flatten(objects)
+    return distinct_requests(I.document_flatten(objects))
 
 
 def id_validation(spark: SparkSession, location: str) -> DataFrame:
     """Id text and validity of public order and review submissions."""
-    log = requests(spark, location)
+    log = logged_rows(spark, location)
     posts = I.with_payload(log.filter((F.col("method") == "POST")
                                       & url_path("url").isin("/api/orders", "/api/feedback")))
-    return I.id_validation(posts.filter(F.col("json_type") == "object"))
+    return distinct_requests(I.id_validation(posts.filter(F.col("json_type") == "object")))
 
 
 def public_order_clean(spark: SparkSession, location: str) -> DataFrame:
     """Cleaning outcome of public single-order submissions."""
     singles = _parsed_posts(spark, location, "/api/orders").filter(
         F.col("json_type").isNotNull() & (F.col("json_type") != "array"))
-    return I.public_order_clean(singles).select("seq", "id", "channel", "fields", "reject_reason")
+    return distinct_requests(I.public_order_clean(singles).select("seq", "id", "channel", "fields", "reject_reason"))
 
 
 def feedback_clean(spark: SparkSession, location: str) -> DataFrame:
     """Cleaning outcome of review submissions."""
     posts = _parsed_posts(spark, location, "/api/feedback").filter(F.col("json_type").isNotNull())
-    return I.feedback_clean(posts).select("seq", "id", "type", "photos", "fields", "reject_reason")
+    return distinct_requests(I.feedback_clean(posts).select("seq", "id", "type", "photos", "fields", "reject_reason"))
 
 
 def attachment_clean(spark: SparkSession, location: str) -> DataFrame:
     """Photos a review submission would keep."""
     objects = _parsed_posts(spark, location, "/api/feedback").filter(F.col("json_type") == "object")
-    return I.attachment_clean(objects)
+    return I.attachment_clean(objects).dropDuplicates(["seq", "idx"])
 
 
 def store_write_validate(spark: SparkSession, location: str) -> DataFrame:
     """Key-by-key validation of admin store writes."""
-    log = requests(spark, location)
+    log = logged_rows(spark, location)
     writes = I.with_payload(log.filter(F.col("method").isin("PUT", "POST")
                                        & (url_path("url") == "/api/admin-store")))
     writes = writes.filter(F.col("json_type").isNotNull())
-    return I.store_write_validate(writes).select("seq", "outcome", "accepted")
+    return distinct_requests(I.store_write_validate(writes).select("seq", "outcome", "accepted"))
 
 
 def photo_lookup(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:

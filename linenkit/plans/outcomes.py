@@ -20,6 +20,7 @@ STATUS = {
     "too many items": 413, "invalid json": 400, "invalid order": 400, "invalid body": 400, "too many fields": 400,
     "invalid id": 400, "id required": 400, "order too large": 400, "bad request": 400, "no valid keys": 400,
     "unauthorized": 401, "not found": 404, "method not allowed": 405, "admin auth not configured": 503,
+    "malformed cookie": 500,
 }
 
 
@@ -45,13 +46,11 @@ def request_outcomes(spark: SparkSession, location: str) -> DataFrame:
     decided = handled[0]
     for part in handled[1:]:
         decided = decided.unionByName(part)
-    log = inp.enriched.select("seq", "method", "path", "route", "url", "allowed")
-    access = L.access_audit(spark, location).select("seq", "read")
-    log = log.join(access, "seq", "left").join(decided, "seq", "left")
+    log = inp.enriched.select("seq", "method", "path", "route", "url", "read", "refusal").join(decided, "seq", "left")
     public_feed = (F.coalesce(query_param("url", "public") == "1", F.lit(False))
                    | F.coalesce(query_param("url", "summary") == "1", F.lit(False)))
     public_flags = F.coalesce(query_param("url", "public") == "1", F.lit(False))
-    read_outcome = F.when(F.col("read"), F.lit("ok")).otherwise(F.lit("unauthorized"))
+    read_outcome = F.when(F.col("read"), F.lit("ok")).otherwise(F.col("refusal"))
     get_outcome = (F.when((F.col("path") == "/api/feedback") & public_feed, F.lit("ok"))
                    .when((F.col("path") == "/api/admin-store") & public_flags, F.lit("ok"))
                    .otherwise(read_outcome))
@@ -62,6 +61,8 @@ def request_outcomes(spark: SparkSession, location: str) -> DataFrame:
         cond = (F.col("path") == path) & F.col("method").isin(methods)
         allowed_method = cond if allowed_method is None else (allowed_method | cond)
     message = (F.when(~allowed_method, F.lit("method not allowed"))
+               # The handlers fail on a cookie they can't decode, wherever they ask for admin access.
+               .when((F.col("outcome") == "unauthorized") & (F.col("refusal") == "malformed cookie"), F.col("refusal"))
                .when(F.col("outcome").isNotNull(), F.col("outcome"))
                .when(F.col("method") == "GET", get_outcome)
                .otherwise(F.lit("method not allowed")))

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linenkit.functions.http import client_address, query_param, url_path
-from linenkit.functions.jsonval import as_map, js_string, js_truthy, vfield, vtype, with_decoded_json
+from linenkit.functions.jsonval import as_array, as_map, compact_json, js_string, js_truthy, vfield, vtype, with_decoded_json
 from linenkit.functions.text import utf16_length
 from linenkit.operators import audit as A
 from linenkit.operators import intake as I
 from linenkit.operators import throttle as T
+from linenkit.operators.documents import FLAGS_KEY
 from linenkit.plans.logs import SITE_POLICY, log_bounds, requests
 from linenkit.sources.tables import read_table, write_table
 
@@ -41,12 +42,12 @@ def enrich_requests(log: DataFrame, policy: A.AccessPolicy = SITE_POLICY) -> Dat
     """Distinct requests to the three handlers with client, path, write access and body checks."""
     log = _with_client(log).withColumn("path", url_path("url"))
     log = log.filter(F.col("path").isin("/api/orders", "/api/feedback", "/api/admin-store"))
-    log = A.with_access(log, policy).withColumnRenamed("write", "allowed")
+    log = A.with_access(log, policy).withColumnsRenamed({"write": "allowed", "reason": "refusal"})
     writes = F.col("method").isin("POST", "PUT")
     log = I.with_payload(log.withColumn("body", F.when(writes, F.col("body"))))
     log = log.withColumn("parse_reason", F.when(writes, F.col("parse_reason"))).withColumn(
         "parsed", F.when(writes, F.col("parsed")))
-    keep = ["seq", "ts", "method", "url", "path", "route", "client", "body", "allowed", "length", "parsed",
+    keep = ["seq", "ts", "method", "url", "path", "route", "client", "body", "read", "allowed", "refusal", "length", "parsed",
             "json_type", "parse_reason"]
     return log.select(*keep)
 
@@ -83,6 +84,11 @@ def replay_input(spark: SparkSession, location: str, policy: A.AccessPolicy = SI
                        bounds=log_bounds(spark, location))
 
 
+def _refused() -> Column:
+    """The outcome of a request without the admin access it needs."""
+    return F.when(F.col("refusal") == A.NOT_CONFIGURED, F.col("refusal")).otherwise("unauthorized")
+
+
 def _route(inp: ReplayInput, path: str) -> DataFrame:
     return inp.enriched.filter(F.col("path") == path)
 
@@ -139,7 +145,7 @@ class OrderReplay:
 def _delete_requests(inp: ReplayInput, path: str) -> DataFrame:
     dels = _route(inp, path).filter(F.col("method") == "DELETE")
     dels = dels.withColumn("id", query_param("url", "id"))
-    outcome = (F.when(~F.col("allowed"), F.lit("unauthorized"))
+    outcome = (F.when(~F.col("allowed"), _refused())
                .when(F.col("id").isNull() | (F.col("id") == "") | (utf16_length("id") > I.MAX_ID), F.lit("id required"))
                .otherwise(F.lit("ok")))
     return dels.withColumn("outcome", outcome)
@@ -169,7 +175,7 @@ def replay_orders(inp: ReplayInput) -> OrderReplay:
     bulk_req = bulk_req.filter(F.col("json_type") == "array")
     bulk_req = bulk_req.withColumn("too_many", F.size(F.try_variant_get("parsed", "$", "array<variant>"))
                                    > I.MAX_BULK_ITEMS)
-    bulk_outcome = (F.when(~F.col("allowed"), F.lit("unauthorized"))
+    bulk_outcome = (F.when(~F.col("allowed"), _refused())
                     .when(F.col("too_many"), F.lit("too many items")).otherwise(F.lit("ok")))
     bulk_req = bulk_req.withColumn("outcome", bulk_outcome)
     elements = I.admin_order_validate(I.bulk_explode(bulk_req.filter(F.col("outcome") == "ok").select(
@@ -317,7 +323,7 @@ def replay_feedback(inp: ReplayInput) -> FeedbackReplay:
     hid = F.when(F.col("json_type") == "object", vfield("parsed", "hidden"))
     puts = puts.withColumn("_h", hid).withColumn("_h_t", vtype("_h"))
     puts = puts.withColumn("hide", js_truthy("_h", "_h_t"))
-    mod_reason = (F.when(~F.col("allowed"), F.lit("unauthorized"))
+    mod_reason = (F.when(~F.col("allowed"), _refused())
                   .when(F.col("parse_reason").isNotNull(), F.col("parse_reason"))
                   .when((F.col("id_text") == "") | (utf16_length("id_text") > I.MAX_ID), F.lit("id required")))
     puts = puts.withColumn("stage_reason", mod_reason)
@@ -414,6 +420,18 @@ def moderation_history(spark: SparkSession, location: str) -> DataFrame:
     return hist.join(present, "id", "left").withColumn("still_present", F.coalesce("still_present", F.lit(False)))
 
 
+def photo_inventory_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Photos stored with new reviews per day, thumbnails that are the full image, and the text they take."""
+    inp = replay_input(spark, location)
+    created = replay_feedback(inp).intake.filter(F.col("outcome") == "created").select("seq", "ts")
+    photos = I.attachment_clean(_route(inp, "/api/feedback").filter(F.col("json_type") == "object").join(created.select("seq"), "seq"))
+    per_review = photos.groupBy("seq").agg(F.count("*").alias("photos"), F.count_if("fallback").alias("fallbacks"),
+                                           F.sum(F.col("full_len") + F.col("thumb_len")).alias("chars"))
+    total = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("photos", "fallbacks", "chars")]
+    return created.join(per_review, "seq", "left").groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("reviews"), F.count("photos").alias("with_photos"), *total)
+
+
 def write_feedback(spark: SparkSession, location: str, out_location: str) -> str:
     """Replay the log and write the new feedback table, partitioned by type."""
     return write_table(feedback_replay(spark, location).table, out_location, "feedback", partition_by=["type"])
@@ -465,7 +483,7 @@ def sync_store_writes(inp: ReplayInput) -> DataFrame:
     writes = _route(inp, "/api/admin-store").filter(F.col("method").isin("PUT", "POST"))
     checked = I.store_write_validate(writes)
     empty = F.array().cast("array<string>")
-    outcome = (F.when(~F.col("allowed"), F.lit("unauthorized"))
+    outcome = (F.when(~F.col("allowed"), _refused())
                .when(F.col("parse_reason").isNotNull(), F.col("parse_reason")).otherwise(F.col("outcome")))
     saved = F.when(~F.col("allowed") | F.col("parse_reason").isNotNull(), empty).otherwise(F.col("accepted"))
     return checked.select("seq", "ts", "client", "parsed", outcome.alias("outcome"), saved.alias("saved"))
@@ -483,6 +501,14 @@ def _store_writes(spark: SparkSession, location: str) -> DataFrame:
                           F.to_json(F.element_at(as_map("parsed"), F.col("key"))).alias("data"))
 
 
+def store_value_sizes(spark: SparkSession, location: str) -> DataFrame:
+    """Elements and compact JSON length of every value that the log wrote to the store."""
+    written = store_sync_frame(spark, location).select("seq", "ts", "parsed", F.explode("saved").alias("key"))
+    value = F.element_at(as_map("parsed"), F.col("key"))
+    return written.select("seq", "key", "ts", F.when(F.col("key") == FLAGS_KEY, F.size(as_map(value))).otherwise(
+        F.size(as_array(value))).alias("elements"), utf16_length(compact_json(F.to_json(value))).cast("long").alias("chars"))
+
+
 def store_table(spark: SparkSession, location: str) -> DataFrame:
     """The store after the log: each written key holds its last written value."""
     stored = read_table(spark, location, "admin_store").select(
