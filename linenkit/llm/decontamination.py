@@ -40,7 +40,11 @@ class Passages:
             places = [np.stack([np.full(len(h), item), np.arange(len(h))]) for item, h in enumerate(hashes)]
             hashes = np.concatenate([*hashes, np.empty(0, np.uint64)])
             order = np.argsort(hashes, kind="stable")
-            self.seeds.append((seed, hashes[order], np.concatenate([*places, np.empty((2, 0), int)], axis=1)[:, order]))
+            # Most windows of a text are in no passage; their hashes' first bits tell so without a search.
+            bits = min(24, max(10, len(hashes).bit_length() + 4))
+            shift, begun = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+            begun[hashes >> shift] = True
+            self.seeds.append((seed, shift, begun, hashes[order], np.concatenate([*places, np.empty((2, 0), int)], axis=1)[:, order]))
 
     def _windows(self, words: np.ndarray, seed: str) -> np.ndarray:
         """One hash for each window of SPAN words; short texts are as if followed by unknown words."""
@@ -59,11 +63,12 @@ class Passages:
         if np.count_nonzero(words) < min(self.least, 6):
             return []
         aligned = set()
-        for seed, hashes, places in self.seeds:
+        for seed, shift, begun, hashes, places in self.seeds:
             own = self._windows(words, seed)
-            first, last = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
-            for at in np.flatnonzero((last > first) & (own != 0)).tolist():
-                for item, place in places[:, first[at]:last[at]].T.tolist():
+            near = np.flatnonzero(begun[own >> shift] & (own != 0))
+            first, last = np.searchsorted(hashes, own[near]), np.searchsorted(hashes, own[near], side="right")
+            for at, low, high in zip(near.tolist(), first.tolist(), last.tolist()):
+                for item, place in places[:, low:high].T.tolist():
                     aligned.add((item, at - place))
         out = []
         for item, start in aligned:
