@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,39 +36,37 @@ class Passages:
         self.codes[0] = 0
         self.factors = rng.integers(1 << 62, size=SPAN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.seeds = []
-        for seed in SEEDS:
-            hashes = [self._windows(words, seed) for words in self.words]
+        windows = [self._windows(words) for words in self.words]
+        for seed in range(len(SEEDS)):
+            hashes = [of_seed[seed] for of_seed in windows]
             places = [np.stack([np.full(len(h), item), np.arange(len(h))]) for item, h in enumerate(hashes)]
             hashes = np.concatenate([*hashes, np.empty(0, np.uint64)])
             order = np.argsort(hashes, kind="stable")
             # Most windows of a text are in no passage; their hashes' first bits tell so without a search.
-            bits = min(24, max(10, len(hashes).bit_length() + 4))
+            bits = min(24, max(10, len(hashes).bit_length() + 6))
             shift, begun = np.uint64(64 - bits), np.zeros(1 << bits, bool)
             begun[hashes >> shift] = True
-            self.seeds.append((seed, shift, begun, hashes[order], np.concatenate([*places, np.empty((2, 0), int)], axis=1)[:, order]))
+            self.seeds.append((shift, begun, hashes[order], np.concatenate([*places, np.empty((2, 0), int)], axis=1)[:, order]))
 
-    def _windows(self, words: np.ndarray, seed: str) -> np.ndarray:
-        """One hash for each window of SPAN words; short texts are as if followed by unknown words."""
+    def _windows(self, words: np.ndarray) -> list[np.ndarray]:
+        """For each seed one hash per window of SPAN words; short texts are as if followed by unknown words."""
         codes = self.codes[np.append(words, np.zeros(max(0, SPAN - len(words)), words.dtype))]
-        total = np.zeros(len(codes) - SPAN + 1, np.uint64)
-        for place, used in enumerate(seed):
-            if used == "1":
-                total += codes[place:place + len(total)] * self.factors[place]
-        return total
+        count = len(codes) - SPAN + 1
+        parts = [codes[place:place + count] * factor for place, factor in enumerate(self.factors)]
+        return [reduce(np.add, (part for part, used in zip(parts, seed) if used == "1")) for seed in SEEDS]
 
     def find(self, text: str) -> list[tuple[object, int, int, int]]:
         """Passages in a text: item, first word, words, and how many of them are equal."""
-        get = self.numbers.get
-        words = np.array([get(w, 0) for w in text.lower().split()], np.int64)
+        words = np.fromiter(map(self.numbers.get, text.lower().split(), repeat(0)), np.int64)
         # Fewer known words in a row than a seed compares can't make a hit.
         if np.count_nonzero(words) < min(self.least, 6):
             return []
         aligned = set()
-        for seed, shift, begun, hashes, places in self.seeds:
-            own = self._windows(words, seed)
+        for own, (shift, begun, hashes, places) in zip(self._windows(words), self.seeds):
             near = np.flatnonzero(begun[own >> shift] & (own != 0))
             first, last = np.searchsorted(hashes, own[near]), np.searchsorted(hashes, own[near], side="right")
-            for at, low, high in zip(near.tolist(), first.tolist(), last.tolist()):
+            hit = last > first
+            for at, low, high in zip(near[hit].tolist(), first[hit].tolist(), last[hit].tolist()):
                 for item, place in places[:, low:high].T.tolist():
                     aligned.add((item, at - place))
         out = []
