@@ -140,6 +140,13 @@ def test_repeats_leave_their_first_place(spark, docs, nothing):
     assert repeated_lines.remove_repeats(nothing).count() == 0
 
 
+def test_repeats_leave_every_place_of_a_later_text(spark):
+    passage = "This sentence of more than eight words is found in two texts."
+    texts = [(1, passage), (2, f"{passage} Own words.\n{passage} Own end.")]
+    rows = {r.doc_id: r.text for r in repeated_lines.remove_repeats(spark.createDataFrame(texts, "doc_id BIGINT, text STRING")).collect()}
+    assert rows == {1: passage, 2: "Own words.\nOwn end."}
+
+
 def test_benchmark_passages_with_changed_words(spark, docs, nothing):
     words = [f"item{i}" for i in range(20)]
     changed = [*words[:6], "other", *words[7:15], "another", *words[16:]]
