@@ -49,21 +49,42 @@ def units(text: str) -> list[tuple[int, int, int, int, int]]:
     return out
 
 
+def joined_units(found: list[tuple[int, int, int, int, int]], min_words: int) -> list[tuple[int, int, int]]:
+    """Neighbouring units under `min_words` words, joined from each one on until they have so many: first unit and digest."""
+    out, first, count = [], 0, 0
+    for place, unit in enumerate(found):
+        if unit[2] >= min_words:
+            first, count = place + 1, 0
+            continue
+        count += unit[2]
+        while count >= min_words:
+            out.append((first, *HALVES.unpack(xxhash.xxh3_128_digest(b"".join(HALVES.pack(*x[3:]) for x in found[first:place + 1])))))
+            count -= found[first][2]
+            first += 1
+    return out
+
+
 def repeated_spans(text: str, later: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Joins neighbouring repeated units of a text to spans (start, end), and leaves out those without a unit of `min_words` words.
+    """Joins neighbouring repeated units of a text to spans (start, end), and leaves out those without `min_words` words that repeat together.
 
-    `later` holds the places of units that an earlier document has; a unit that this text has twice is a repeat too.
+    `later` holds the places of units, and after them of joined units, that an earlier document has; what this text has twice is a repeat too.
     """
-    spans, seen, longest, run = [], set(), 0, None
-    for place, (start, end, words, *digest) in enumerate(units(text)):
-        if place in later or tuple(digest) in seen:
-            run, longest = (run[0] if run else start, end), max(longest, words)
+    found = units(text)
+    short = joined_units(found, min_words)
+    seen, repeated = set(), []
+    for place, digest in enumerate([*(unit[3:] for unit in found), *(unit[1:] for unit in short)]):
+        repeated.append(place in later or digest in seen)
+        seen.add(digest)
+    enough = {first for (first, *_), again in zip(short, repeated[len(found):]) if again}
+    spans, run, long = [], None, False
+    for place, (start, end, words, *_) in enumerate(found):
+        if repeated[place]:
+            run, long = (run[0] if run else start, end), long or words >= min_words or place in enough
         else:
-            if longest >= min_words:
+            if long:
                 spans.append(run)
-            run, longest = None, 0
-        seen.add(tuple(digest))
-    return [*spans, run] if longest >= min_words else spans
+            run, long = None, False
+    return [*spans, run] if long else spans
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -71,7 +92,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 8, id_column: str = "doc_id
 
     Units are lines, sentences and pieces of long sentences. The copy of a unit in the row with the smallest id stays, at its
     first place there; all others are repeats. A run of repeats is removed if one of them has at
-    least `min_words` words, so short phrases that texts share by chance stay. Spans count characters of the
+    least `min_words` words, or if neighbours that have so many together are repeated in the same order. Short phrases that
+    texts share by chance stay. Spans count characters of the
     original text from 0, end excluded. Null texts stay null; a text that is a copy throughout
     becomes empty. Rows with the same id rank alike and keep what they share; null ids rank last.
     """
@@ -85,7 +107,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 8, id_column: str = "doc_id
             rows, first = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 seen = set()
-                for place, (_, _, _, high, low) in enumerate(units(text)):
+                found = units(text)
+                for place, (high, low) in enumerate([*(unit[3:] for unit in found), *(unit[1:] for unit in joined_units(found, min_words))]):
                     if (high, low) not in seen:
                         seen.add((high, low))
                         rows.append(row)

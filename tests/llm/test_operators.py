@@ -147,6 +147,13 @@ def test_repeats_leave_every_place_of_a_later_text(spark):
     assert rows == {1: passage, 2: "Own words.\nOwn end."}
 
 
+def test_repeated_runs_of_short_lines(spark):
+    verse = "\n".join(f"line {i} has just six words" for i in range(10)) + "\n"
+    texts = [(1, f"{verse}One end."), (2, f"Own start.\n{verse}Another end."), (3, "Own words here.\nline 3 has just six words\nMore own words.")]
+    rows = {r.doc_id: r.text for r in repeated_lines.remove_repeats(spark.createDataFrame(texts, "doc_id BIGINT, text STRING")).collect()}
+    assert rows == {1: texts[0][1], 2: "Own start.\nAnother end.", 3: texts[2][1]}
+
+
 def test_benchmark_passages_with_changed_words(spark, docs, nothing):
     words = [f"item{i}" for i in range(20)]
     changed = [*words[:6], "other", *words[7:15], "another", *words[16:]]
