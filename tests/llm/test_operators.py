@@ -201,6 +201,12 @@ def test_pages(spark):
     assert pages.main_text(frame.limit(0)).count() == 0
 
 
+def test_inline_elements_end_where_they_close():
+    page = "<article><span class='ad'>Ad <span>more</span> ad</span><p>Body <a class='promo' href='x'>promo</a> goes <b>on</b></p><p>End</p></article>"
+    assert pages.blocks(page) == (["Body", "goes on", "End"], True)
+    assert pages.blocks("<article><b class='ad'>Ad<p>ad</b> Body</article>") == (["Body"], True)
+
+
 def test_language_model(docs, nothing):
     rows = language_model.score(docs, F.col("doc_id") != 7).collect()
     counts: dict = {}
