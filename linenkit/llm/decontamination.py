@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from linenkit.llm.tables import read, small_batches, text_of
 
-#: Which of 12 neighbouring words a seed compares. A changed word spoils a window only for seeds that compare it.
-SEEDS = ("110110110110", "101101101101", "011011011011", "111111000000", "000000111111")
-SPAN = 12
+#: Which neighbouring words a seed compares. A changed word spoils a window only for seeds that compare it. Wherever the changes
+#: lie, at least one seed meets in any 13 words or more of which 80 % are equal.
+SEEDS = ("1101111", "111010011", "1110010000101")
 #: Benchmark text, in bytes, that a task holds at a time.
 BLOCK_BYTES = 16 << 20
 
@@ -34,7 +34,7 @@ class Passages:
         rng = np.random.default_rng(0)
         self.codes = rng.integers(1 << 63, size=len(self.numbers) + 1, dtype=np.uint64)
         self.codes[0] = 0
-        self.factors = rng.integers(1 << 62, size=SPAN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.factors = rng.integers(1 << 62, size=max(map(len, SEEDS)), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.seeds = []
         windows = [self._windows(words) for words in self.words]
         for seed in range(len(SEEDS)):
@@ -49,11 +49,13 @@ class Passages:
             self.seeds.append((shift, begun, hashes[order], np.concatenate([*places, np.empty((2, 0), int)], axis=1)[:, order]))
 
     def _windows(self, words: np.ndarray) -> list[np.ndarray]:
-        """For each seed one hash per window of SPAN words; short texts are as if followed by unknown words."""
-        codes = self.codes[np.append(words, np.zeros(max(0, SPAN - len(words)), words.dtype))]
-        count = len(codes) - SPAN + 1
-        parts = [codes[place:place + count] * factor for place, factor in enumerate(self.factors)]
-        return [reduce(np.add, (part for part, used in zip(parts, seed) if used == "1")) for seed in SEEDS]
+        """For each seed one hash per window of its length; short texts are as if followed by unknown words."""
+        out = []
+        for seed in SEEDS:
+            codes = self.codes[np.append(words, np.zeros(max(0, len(seed) - len(words)), words.dtype))]
+            count = len(codes) - len(seed) + 1
+            out.append(reduce(np.add, (codes[place:place + count] * self.factors[place] for place, used in enumerate(seed) if used == "1")))
+        return out
 
     def find(self, text: str) -> list[tuple[object, int, int, int]]:
         """Passages in a text: item, first word, words, and how many of them are equal."""
@@ -104,9 +106,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, lea
                   text_column: str = "text", item_column: str = "item_id", passage_column: str = "text") -> DataFrame:
     """One row per benchmark passage found in a document: `id_column`, `item_column`, first_word, n_words, n_equal.
 
-    Words are compared without case. Windows of 12 words meet where all words are equal that one of
-    five fixed masks looks at; around each meeting, a stretch of `least` words or more of which a
-    `share` is equal makes a find. Shorter passages and null texts are never found; rows with equal or null
+    Words are compared without case. Windows meet where all words are equal that one of
+    a few fixed masks looks at; around each meeting, a stretch of `least` words or more of which a
+    `share` is equal makes a find. No such stretch is missed at the default limits or stricter ones; lower limits can miss some. Shorter passages and null texts are never found; rows with equal or null
     ids are searched one by one. Tasks hold BLOCK_BYTES of benchmark at a time; a larger benchmark is searched block by
     block, each in a pass of its own over the documents.
     """

@@ -1,5 +1,6 @@
 """Each operator on a few odd rows, against a plain computation of the same thing, and on an empty table."""
 
+import itertools
 import os
 import random
 import zlib
@@ -166,6 +167,30 @@ def test_benchmark_passages_with_changed_words(spark, docs, nothing):
     assert decontamination.find_passages(train, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length, changes", [(13, 2), (15, 3), (20, 4), (25, 5)])
+def test_a_seed_meets_wherever_words_changed(length, changes):
+    """All patterns of changes in these lengths; any longer passage has a part with no more changes than one of them."""
+    places = np.array(list(itertools.combinations(range(length), changes)))
+    equal = np.ones((len(places), length), bool)
+    equal[np.arange(len(places))[:, None], places] = False
+    met = np.zeros(len(places), bool)
+    for seed in decontamination.SEEDS:
+        looks = np.array([at for at, used in enumerate(seed) if used == "1"])
+        for start in range(length - len(seed) + 1):
+            met |= equal[:, start + looks].all(axis=1)
+    assert met.all()
+
+
+def test_short_passages_are_found_wherever_two_words_changed():
+    words = [f"item{i}" for i in range(13)]
+    index = decontamination.Passages([(1, " ".join(words))], 0.8, 13)
+    for places in itertools.combinations(range(1, 12), 2):
+        assert index.find(" ".join("other" if i in places else word for i, word in enumerate(words))) == [(1, 0, 13, 11)]
+    long = [f"item{i % 13}" for i in range(60)]
+    index = decontamination.Passages([(1, " ".join(long))], 0.8, 13)
+    assert index.find(" ".join("other" if i % 5 == 4 else word for i, word in enumerate(long)))
+
+
 def test_toxicity(spark, docs, nothing):
     rng = random.Random(3)
     text = lambda bad: " ".join(rng.choice(["river", "stone", "cloud", "garden", "window"]) for _ in range(40)) + (" grumblefoot nastywort" if bad else "")
