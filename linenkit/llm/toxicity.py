@@ -145,17 +145,20 @@ def _find_terms(rows: DataFrame) -> list[str]:
     return terms
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Learns from about MAX_ROWS of the labelled rows, chosen by a hash of their text.
+def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", id_column: str | None = None) -> ToxicityModel:
+    """Learns from about MAX_ROWS of the labelled rows, chosen by a hash of their id and text.
+
+    With ids, copies of a text are chosen one by one; without, all of them or none, which can be far more than MAX_ROWS.
 
     Terms that set toxic rows apart become voters, beside voters on their number and density and the given
     label as one more. The label model weighs all votes, and a linear classifier learns its verdicts from the
     text alone. Rows without a label are left out; without any toxic row, every text scores 0.
     """
     small_batches(labelled.sparkSession)
-    rows = labelled.select(text_of(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where("label IN (0, 1)")
+    key = F.xxhash64(*[F.col(c) for c in (id_column, text_column) if c])
+    rows = labelled.select(text_of(text_column).alias("text"), F.col(label_column).cast("int").alias("label"), key.alias("key")).where("label IN (0, 1)")
     total = rows.count()
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(max(total, 1))) < MAX_ROWS)
+    rows = rows.where(F.pmod("key", F.lit(max(total, 1))) < MAX_ROWS).drop("key")
     terms = _find_terms(rows)
     if not terms:
         return ToxicityModel()
@@ -198,7 +201,7 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = labels.where(~held_out()).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit(docs.select("doc_id", "text").join(known, "doc_id"), id_column="doc_id")
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:

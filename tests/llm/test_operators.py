@@ -202,6 +202,15 @@ def test_toxicity(spark, docs, nothing):
     assert toxicity.with_toxicity(nothing, toxicity.fit(labelled.where("toxic = 0"))).count() == 0
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
+    counts = []
+    monkeypatch.setattr(toxicity, "MAX_ROWS", 500)
+    monkeypatch.setattr(toxicity, "_find_terms", lambda rows: counts.append(rows.count()))
+    copies = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("One text that many rows have.").alias("text"))
+    toxicity.fit_on_labels(copies, copies.select("doc_id", F.lit(0).alias("toxic")))
+    assert 400 < counts[0] < 600
+
+
 def test_quality(spark, docs, nothing):
     rng = random.Random(4)
     words = [f"{a}{b}" for a in "bdfgklm" for b in ("an", "ero", "isti", "olu")]
