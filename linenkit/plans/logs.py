@@ -26,7 +26,7 @@ SITE_POLICY = A.AccessPolicy(configured=True, secret="demo-session-secret-4417",
 SESSION_SECONDS = 28_800
 
 
-def log_bounds(spark: SparkSession, location: str) -> tuple[int, int]:
+def log_bounds(spark: SparkSession, location: str) -> T.Slices:
     """Arrival-order slicing for the limiter, taken from the raw log's ``seq`` column."""
     return T.slice_bounds(read_table(spark, location, "http_requests").select("seq"), "seq")
 
@@ -140,8 +140,7 @@ def log_quality_report(spark: SparkSession, location: str) -> DataFrame:
     rows = raw.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     reqs = read_requests(spark, location).select("seq", "ts", "client_ip", "forwarded_for")
     reqs = reqs.withColumn("_k", F.lit(0)).withColumn("_t", F.unix_micros("ts"))
-    lo, width = log_bounds(spark, location)
-    reqs = T.prefix_max_before(reqs, ["_k"], ["seq"], "_t", "_before", lo, width)
+    reqs = T.prefix_max_before(reqs, ["_k"], ["seq"], "_t", "_before", log_bounds(spark, location))
     per = reqs.groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("_t") < F.col("_before")).alias("late"),
@@ -216,10 +215,9 @@ def admin_change_logins(spark: SparkSession, location: str, policy: A.AccessPoli
     logins = login_throttle(spark, location).filter(F.col("outcome") == "ok").select("seq", "client").join(times, "seq")
     events = changes.select("seq", "ts", "client", "action").unionByName(logins, allowMissingColumns=True)
     events = events.withColumn("_login", F.when(F.col("action").isNull(), F.struct("seq", "ts")))
-    lo, width = log_bounds(spark, location)
     # A change can share its number with a login, which then isn't before it.
     order = ["seq", F.col("action").isNull()]
-    traced = T.prefix_max_before(events, ["client"], order, "_login", "_last", lo, width).filter(F.col("action").isNotNull())
+    traced = T.prefix_max_before(events, ["client"], order, "_login", "_last", log_bounds(spark, location)).filter(F.col("action").isNotNull())
     age = F.unix_micros("ts") - F.unix_micros("_last.ts")
     return traced.select("seq", "action", "client", F.col("_last.seq").alias("login_seq"),
                          F.coalesce(age <= SESSION_SECONDS * 1_000_000, F.lit(False)).alias("explained"))

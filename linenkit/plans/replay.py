@@ -71,7 +71,7 @@ class ReplayInput:
     orders: DataFrame
     feedback: DataFrame
     store: DataFrame
-    bounds: tuple[int, int]
+    bounds: T.Slices
     limiter: dict = field(default_factory=dict)
 
 
@@ -117,15 +117,14 @@ def _limited_intake(inp: ReplayInput, path: str, scope: str, limit: tuple[int, i
     return failed.unionByName(limited), state
 
 
-def _presence(events: DataFrame, bounds: tuple[int, int], changes: Column) -> DataFrame:
+def _presence(events: DataFrame, bounds: T.Slices, changes: Column) -> DataFrame:
     """Add ``present_before``: whether the id's row exists just before each event.
 
     ``changes`` marks events that set presence (true) or clear it (a delete).
     """
-    lo, width = bounds
     value = F.when(changes, F.struct(F.col("seq"), F.col("pos"), (F.col("kind") == "delete").alias("gone")))
     ev = events.withColumn("_pv", value)
-    ev = T.prefix_max_before(ev, ["id"], ["seq", "pos"], "_pv", "_prev", lo, width)
+    ev = T.prefix_max_before(ev, ["id"], ["seq", "pos"], "_pv", "_prev", bounds)
     ev = ev.withColumn("present_before", F.coalesce(~F.col("_prev.gone"), F.lit(False))).drop("_pv", "_prev")
     return ev.checkpoint(eager=True)
 

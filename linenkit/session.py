@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 # Settings every job needs: UTC timestamps, JSON objects whose repeated keys
 # keep the last value (as JSON.parse does), and adaptive query execution so
 # that shuffle partition counts and skewed joins are re-planned at run time.
+# Rows go to Python in batches of a few megabytes, however long they are.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 

@@ -1,9 +1,11 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from linenkit.operators.throttle import rate_limit
+from linenkit.operators import throttle
+from linenkit.operators.throttle import end_states, limiter_state, rate_limit, rate_limit_with_state
 
 
 def brute_force(hits, limit, window, clears=None):
@@ -27,10 +29,13 @@ def brute_force(hits, limit, window, clears=None):
     return out
 
 
-def _label(spark, hits, limit, window, clears=None):
+def _frame(spark, hits, clears=None):
     rows = [(s, k, t, bool(clears and clears.get(s))) for s, k, t in hits]
-    df = spark.createDataFrame(rows, "seq long, key string, t long, c boolean")
-    out = rate_limit(df, F.col("key"), ["seq"], F.col("t"), limit, window,
+    return spark.createDataFrame(rows, "seq long, key string, t long, c boolean")
+
+
+def _label(spark, hits, limit, window, clears=None):
+    out = rate_limit(_frame(spark, hits, clears), F.col("key"), ["seq"], F.col("t"), limit, window,
                      clear=F.col("c") if clears is not None else None)
     return {r.seq: (r.ok, r.remaining, r.retry_after) for r in out.collect()}
 
@@ -76,3 +81,48 @@ def test_tiny_arrow_batches_give_the_same_labels(spark):
         assert _label(spark, hits, 3, 600_000) == expected
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_end_states_equal_a_scan_from_each_hit():
+    rng = random.Random(11)
+    for _ in range(200):
+        times = np.cumsum([rng.choice([0, 1, 3, 20]) for _ in range(rng.randint(1, 40))])
+        clears = np.array([rng.random() < 0.3 for _ in times])
+        counts, resets = end_states(times, clears, 3, 30)
+        for start in range(len(times)):
+            count = reset = 0
+            for t, clear in zip(times[start:].tolist(), clears[start:].tolist()):
+                count, reset = (1, t + 30) if count == 0 or t > reset else (count + 1, reset)
+                count = 0 if clear and count <= 3 else count
+            assert counts[start] == count and (count == 0 or resets[start] == reset)
+
+
+def test_unbroken_traffic_is_cut_into_parts(spark, monkeypatch):
+    """One client without a pause, with late rows, successes and state from before; parts of about 100 hits."""
+    monkeypatch.setattr(throttle, "ROWS_PER_SLICE", 100)
+    rng, t, hits = random.Random(13), 5_000_000, []
+    for seq in range(1, 4000):
+        t += rng.choice([0, 10, 1000, 30_000]) if seq % 900 > 300 else rng.choice([0, 1])
+        hits.append((seq, rng.choice(["hot"] * 8 + ["b", "c"]), t - rng.choice([0] * 9 + [rng.randint(1, 2_000_000)])))
+    clears = {s: rng.random() < 0.04 for s, _, _ in hits}
+    assert _label(spark, hits, 5, 600_000, clears) == brute_force(hits, 5, 600_000, clears)
+    assert _label(spark, hits, 20, 600_000) == brute_force(hits, 20, 600_000)
+    first, rest = hits[:1500], hits[1500:]
+    columns = (F.col("key"), ["seq"], F.col("t"), 5, 600_000, F.col("c"))
+    begun = rate_limit_with_state(_frame(spark, first, clears), *columns)
+    state = limiter_state(begun, F.col("key"), ["seq"], None)
+    ended = rate_limit_with_state(_frame(spark, rest, clears), *columns, state=state)
+    got = {r.seq: (r.ok, r.remaining, r.retry_after) for df in (begun, ended) for r in df.collect()}
+    assert got == brute_force(hits, 5, 600_000, clears)
+
+
+def test_parts_of_one_client_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(throttle, "ROWS_PER_SLICE", 1000)
+    hits = [(s, "hot", s * 50) for s in range(20_000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would all go to one task
+    try:
+        labelled = rate_limit(_frame(spark, hits).repartition(8), F.col("key"), ["seq"], F.col("t"), 5, 600_000)
+        tasks = labelled.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 20_000
