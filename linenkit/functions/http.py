@@ -53,7 +53,8 @@ def _host_key(url) -> Column:
     parts = r"^(\[[0-9a-f:.]+\]|[^\x00-\x20:<>\[\]^|%]+)(?::0*([0-9]{0,5}))?$"
     host, port = F.regexp_extract(hostport, parts, 1), F.regexp_extract(hostport, parts, 2)
     default = ((scheme == "https") & (port == "443")) | ((scheme == "http") & (port == "80")) | (port == "")
-    return F.when((host != "") & (scheme != ""), F.when(default, host).otherwise(F.concat_ws(":", host, port)))
+    valid = (host != "") & (scheme != "") & (F.coalesce(port.try_cast("int"), F.lit(0)) <= 65_535)
+    return F.when(valid, F.when(default, host).otherwise(F.concat_ws(":", host, port)))
 
 
 def origin_ok(origin, url) -> Column:

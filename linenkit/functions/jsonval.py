@@ -111,20 +111,12 @@ def js_number(v, t=None) -> Column:
     """JavaScript ``Number(x)`` of a variant (NaN for absent keys and objects).
 
     ``t`` is the value's type from ``vtype`` when already computed. An array
-    reads as its elements' texts joined by commas, so ``[]`` is 0, ``[3]`` is 3
-    and an array of two or more elements is NaN. A one-element array whose
-    element is itself an array, an object or a boolean reads as NaN.
+    reads as its text does (see ``js_string``), so ``[]`` is 0, ``[3]`` and ``[["3"]]``
+    are 3, and an array of two or more elements is NaN.
     """
     v = col_(v)
     t = vtype(v) if t is None else col_(t)
-    is_arr = F.coalesce(t == "array", F.lit(False))
-    arr = as_array(v)
-    first = F.get(arr, 0)
-    ev = F.when(is_arr, first).otherwise(v)
-    et = F.when(is_arr, vtype(first)).otherwise(t)
-    return (F.when(is_arr & (F.size(arr) == 0), F.lit(0.0))
-            .when(is_arr & ((F.size(arr) > 1) | et.isin("boolean", "array", "object")), F.lit(NAN))
-            .otherwise(_scalar_number(ev, et)))
+    return F.when(t == "array", js_number_of_text(js_string(v, t))).otherwise(_scalar_number(v, t))
 
 
 def is_finite(x) -> Column:
@@ -212,28 +204,25 @@ def _scalar_string(v: Column, t: Column) -> Column:
             .when(t == "object", F.lit("[object Object]")))
 
 
-def _element_text(e: Column) -> Column:
-    """Text of an array element inside ``String(array)``: null is '', nested arrays show their items."""
+def _element_text(e: Column, depth: int = 3) -> Column:
+    """Text of an array element inside ``String(array)``: null is '', nested arrays show their elements."""
     et = vtype(e)
-    return (F.when(et.isNull() | (et == "null"), F.lit(""))
-            .when(et == "string", F.try_variant_get(e, "$", "string"))
-            .when(et == "boolean", F.when(F.try_variant_get(e, "$", "boolean"), "true").otherwise("false"))
-            .when(et == "object", F.lit("[object Object]"))
-            .when(et == "array", F.regexp_replace(F.regexp_replace(F.to_json(e), "^\\[|\\]$", ""), '"', ""))
-            .otherwise(F.to_json(e)))
+    inner = (F.array_join(F.transform(as_array(e), lambda x: _element_text(x, depth - 1)), ",") if depth
+             else F.regexp_replace(F.to_json(e), r'[\[\]"]', ""))
+    return F.when(et.isNull() | (et == "null"), F.lit("")).when(et == "array", inner).otherwise(_scalar_string(e, et))
 
 
 def js_string(v, t=None, absent: str | None = "undefined") -> Column:
     """JavaScript ``String(x)`` of a variant.
 
     Objects give ``[object Object]``; arrays join their elements' texts with
-    commas, null elements giving '' (numbers inside arrays keep their JSON
-    spelling). ``absent`` is the text for a missing key.
+    commas, null elements giving ''. Arrays nested more than four deep show
+    the JSON text of what is inside. ``absent`` is the text for a missing key.
     """
     v = col_(v)
     t = vtype(v) if t is None else col_(t)
     return (F.when(t.isNull(), F.lit(absent).cast("string"))
-            .when(t == "array", F.array_join(F.transform(as_array(v), _element_text), ","))
+            .when(t == "array", F.array_join(F.transform(as_array(v), lambda e: _element_text(e)), ","))
             .otherwise(_scalar_string(v, t)))
 
 
@@ -298,30 +287,17 @@ def with_js_numbers(df, fields: dict):
     fields are read at once.
     """
     from pyspark.sql import functions as G
-    step1 = []
-    for out, (v, t) in fields.items():
-        v, t = G.col(v), G.col(t)
-        is_arr = G.coalesce(t == "array", G.lit(False))
-        arr = as_array(v)
-        step1 += [G.when(is_arr, G.get(arr, 0)).otherwise(v).alias(f"_ev_{out}"),
-                  G.when(is_arr, G.size(arr)).alias(f"_n_{out}")]
-    df = df.select("*", *step1)
-    df = df.select("*", *[G.when(G.col(f"_n_{out}").isNotNull(), vtype(f"_ev_{out}")).otherwise(G.col(t))
-                          .alias(f"_et_{out}") for out, (_, t) in fields.items()])
-    df = df.select("*", *[G.when(G.col(f"_et_{out}") == "string",
-                                 js_trim(G.try_variant_get(f"_ev_{out}", "$", "string"))).alias(f"_s_{out}")
-                          for out in fields])
+    types = {out: G.col(t) for out, (_, t) in fields.items()}
+    df = df.select("*", *[js_trim(G.when(types[out] == "string", G.try_variant_get(v, "$", "string")).when(
+        types[out] == "array", js_string(v, types[out]))).alias(f"_s_{out}") for out, (v, _) in fields.items()])
     cols = []
     for out in fields:
-        ev, et, n, s = (G.col(f"_ev_{out}"), G.col(f"_et_{out}"), G.col(f"_n_{out}"), G.col(f"_s_{out}"))
+        v, t, s = fields[out][0], types[out], G.col(f"_s_{out}")
         text_number = (G.when(s == "", G.lit(0.0)).when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
                        .when(s.rlike(_RADIX_TEXT), _radix_number(s)).otherwise(G.lit(NAN)))
-        scalar = (G.when(et.isNull(), G.lit(NAN)).when(et == "null", G.lit(0.0))
-                  .when(et == "boolean", G.when(G.try_variant_get(ev, "$", "boolean"), 1.0).otherwise(0.0))
-                  .when(et == "number", G.try_variant_get(ev, "$", "double"))
-                  .when(et == "string", text_number).otherwise(G.lit(NAN)))
-        cols.append(G.when(n == 0, G.lit(0.0))
-                    .when((n > 1) | (n.isNotNull() & et.isin("boolean", "array", "object")), G.lit(NAN))
-                    .otherwise(scalar).alias(out))
-    drop = [f"_{p}_{out}" for out in fields for p in ("ev", "n", "et", "s")]
+        cols.append(G.when(t.isNull(), G.lit(NAN)).when(t == "null", G.lit(0.0))
+                    .when(t == "boolean", G.when(G.try_variant_get(v, "$", "boolean"), 1.0).otherwise(0.0))
+                    .when(t == "number", G.try_variant_get(v, "$", "double"))
+                    .when(t.isin("string", "array"), text_number).otherwise(G.lit(NAN)).alias(out))
+    drop = [f"_s_{out}" for out in fields]
     return df.select("*", *cols).drop(*drop)

@@ -8,7 +8,7 @@ whole key. The table itself is joined once per batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,14 +16,19 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, key: str, order: list[st
     """First write wins. Returns ``(new_table, outcomes)``.
 
     ``outcomes`` has every incoming row with ``outcome`` 'created' for the
-    first copy of a key not yet in the table, else 'duplicate id'.
+    first copy of a key not yet in the table, else 'duplicate id'. Of rows that tie in
+    ``order``, one is created.
     """
     first = rows.groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
     present = table.select(key).distinct().withColumn("_present", F.lit(True))
     flagged = rows.join(first, key).join(present, key, "left")
-    is_first = F.struct(*order) == F.col("_first")
-    outcomes = flagged.withColumn("outcome", F.when(is_first & F.col("_present").isNull(), F.lit("created"))
-                                  .otherwise(F.lit("duplicate id"))).drop("_first", "_present")
+    tied = F.struct(*order) == F.col("_first")
+    # Rows that come first are one for each key, but for ties.
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    outcome = F.when((F.col("_place") == 1) & F.col("_present").isNull(), F.lit("created")).otherwise(F.lit("duplicate id"))
+    outcomes = (flagged.filter(tied).withColumn("_place", place).withColumn("outcome", outcome)
+                .unionByName(flagged.filter(~tied).withColumns({"_place": F.lit(0), "outcome": F.lit("duplicate id")}))
+                .drop("_first", "_present", "_place"))
     created = outcomes.filter(F.col("outcome") == "created").select(*table.columns)
     return table.unionByName(created), outcomes
 

@@ -47,7 +47,7 @@ def visible_reviews(feedback: DataFrame) -> DataFrame:
     return rows.filter(~is_json_true("_v_hidden", "_v_hidden_t")).drop("_v_hidden", "_v_hidden_t")
 
 
-def _with_ratings(df: DataFrame, keep: list[str]) -> DataFrame:
+def with_ratings(df: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``_n_<field>``: JavaScript Number() of each rated field."""
     fields = [f for f, _ in RATING_FIELDS]
     df = with_fields(df.select(*keep, "doc"), "doc", fields, prefix="_r_")
@@ -55,7 +55,7 @@ def _with_ratings(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(*keep, *[f"_n_{f}" for f in fields])
 
 
-def _summary_aggs() -> list[Column]:
+def summary_aggs() -> list[Column]:
     aggs = [F.count(F.lit(1)).alias("count")]
     for field, name in RATING_FIELDS:
         x = F.col(f"_n_{field}")
@@ -80,10 +80,10 @@ def review_summary(visible: DataFrame, group_cols: list[str] | None = None) -> D
     to two decimals with halves upward; with no qualifying value it is 0. Empty
     input gives one row of zeros.
     """
-    rated = _with_ratings(visible, group_cols or [])
+    rated = with_ratings(visible, group_cols or [])
     if group_cols:
-        return rated.groupBy(*group_cols).agg(*_summary_aggs())
-    return rated.agg(*_summary_aggs())
+        return rated.groupBy(*group_cols).agg(*summary_aggs())
+    return rated.agg(*summary_aggs())
 
 
 def review_summary_monthly(visible: DataFrame) -> DataFrame:
@@ -269,7 +269,7 @@ def review_feed(visible: DataFrame, limit_text: str | None = None) -> DataFrame:
     page = visible.select("id", "created_at", "created_seq").orderBy(*order).limit(n)
     page = page.select("id", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
     ranked = visible.select("id", "doc").join(F.broadcast(page), "id")  # a page has at most MAX_PAGE rows
-    return public_projection(ranked, ["rank"]).select("rank", *PUBLIC_COLUMNS)
+    return public_projection(ranked, ["rank"]).select("rank", *PUBLIC_COLUMNS).orderBy("rank")
 
 
 def feedback_listing(feedback: DataFrame) -> DataFrame:

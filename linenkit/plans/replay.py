@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linenkit.functions.http import client_address, query_param, url_path
@@ -270,6 +270,37 @@ def order_change_log(spark: SparkSession, location: str) -> DataFrame:
                      F.when(~gone, F.col("order_no")).alias("order_no_after"))
 
 
+def versions_of(events: DataFrame) -> DataFrame:
+    """The versions of every order that the changes in ``events`` make (see ``order_versions``).
+
+    Which version follows which is found on narrow rows; documents join them at the end.
+    """
+    changes = events.filter(F.col("effect").isin("init", "insert", "update", "delete"))
+    start = F.when(F.col("effect").isin("init", "insert"), F.struct("pos", "created_at"))
+    last = changes.groupBy("id", "seq").agg(F.max(F.struct("pos", "effect")).alias("last"), F.max(start).alias("start"))
+    order = Window.partitionBy("id").orderBy("seq")
+    stands = F.col("last.effect") != "delete"
+    rows = last.select(
+        "id", "seq", "last.pos", "last.effect", F.count_if(stands).over(order).cast("int").alias("version"),
+        F.last(F.when(F.col("start").isNotNull(), F.struct("start.created_at")), ignorenulls=True).over(order).alias("_created"),
+        F.lead("seq").over(order).alias("to_seq"), F.lead("last.effect").over(order).alias("_next")).filter("effect <> 'delete'")
+    documents = with_decoded_json(changes.filter("effect <> 'delete'").select("id", "seq", "pos", "data", "order_no", "status", "rent_status"))
+    return rows.join(documents, ["id", "seq", "pos"]).select(
+        "id", "version", F.when(F.col("effect") != "init", F.col("seq")).alias("from_seq"), "to_seq",
+        F.when(F.col("to_seq").isNotNull(), F.when(F.col("_next") == "delete", "delete").otherwise("update")).alias("ended_by"),
+        "order_no", "status", "rent_status", F.col("_created.created_at").alias("created_at"),
+        F.when(F.col("decoded_ok"), F.to_json("doc")).alias("doc"))
+
+
+def order_versions(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of every order, with the requests that began and ended it.
+
+    ``from_seq`` is NULL for rows stored before the log, ``to_seq`` for versions that still stand. The
+    versions that began at or before a request and ended after it are the orders table as that request left it.
+    """
+    return versions_of(order_replay(spark, location).events)
+
+
 def daily_orders_by_channel(spark: SparkSession, location: str) -> DataFrame:
     """Created public orders per day and sales channel, with distinct clients."""
     created = order_replay(spark, location).intake.filter(F.col("outcome") == "created")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linenkit.operators import customers, rentals
 from linenkit.operators import documents as D
 from linenkit.operators import reviews as R
 from linenkit.sources.tables import read_table
@@ -96,3 +97,23 @@ def public_flags(spark: SparkSession, location: str) -> DataFrame:
 def store_collection_rows(spark: SparkSession, location: str) -> DataFrame:
     """One row per element of the store's four collections."""
     return D.store_collection_rows(read_table(spark, location, "admin_store"))
+
+
+def customer_identities(spark: SparkSession, location: str) -> DataFrame:
+    """The customer behind each order and review, found by shared phones and emails."""
+    return customers.customer_identities(read_table(spark, location, "rental_orders"), _feedback(spark, location))
+
+
+def bedding_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    """Pieces of each article that are rented out over time, against stock."""
+    return rentals.bedding_occupancy(read_table(spark, location, "rental_orders"), read_table(spark, location, "admin_store"))
+
+
+def unreadable_items(spark: SparkSession, location: str) -> DataFrame:
+    """Orders and items that occupancy leaves out because they can't be read."""
+    return rentals.unreadable_items(read_table(spark, location, "rental_orders"))
+
+
+def article_ratings(spark: SparkSession, location: str) -> DataFrame:
+    """Ratings of each article by the customers who rented it."""
+    return rentals.article_ratings(read_table(spark, location, "rental_orders"), _feedback(spark, location))

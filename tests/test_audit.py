@@ -46,10 +46,10 @@ def test_token_states(spark):
 
 def test_origin_rule(spark):
     origins = [None, "", "http://shop.example", "https://SHOP.example:443", "https://shop.example:8443", "null",
-               "http://shop.example:443"]
-    df = spark.createDataFrame([(o, "https://shop.example/x") for o in origins], "o string, u string")
+               "http://shop.example:443", "https://shop.example:99999"]
+    df = spark.createDataFrame([(o, "https://shop.example" + (":99999" if "99999" in str(o) else "") + "/x") for o in origins], "o string, u string")
     got = [r[0] for r in df.select(origin_ok("o", "u")).collect()]
-    assert got == [True, True, True, True, False, False, False]
+    assert got == [True, True, True, True, False, False, False, False]
 
 
 def test_access_table(spark):

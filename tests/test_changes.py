@@ -14,6 +14,8 @@ def test_insert_if_absent_first_write_wins(spark):
     new, outcomes = insert_if_absent(table, incoming, "id", ["seq"])
     assert _rows(new) == [("a", "new", "t0"), ("b", "y", "t2")]
     assert {r.seq: r.outcome for r in outcomes.collect()} == {1: "duplicate id", 2: "created", 3: "duplicate id"}
+    tied = spark.createDataFrame([("c", "x", "t1", 1), ("c", "y", "t2", 1)], incoming.schema)
+    assert sorted(r.outcome for r in insert_if_absent(table, tied, "id", ["seq"])[1].collect()) == ["created", "duplicate id"]
     again, _ = insert_if_absent(new, incoming, "id", ["seq"])
     assert _rows(again) == _rows(new)
 

@@ -105,3 +105,16 @@ def test_keys_stay_unique_after_replay(spark, scratch):
     site = _site(spark, scratch)
     table = P.replay_orders(P.replay_input(spark, site, POLICY)).table
     assert table.groupBy("id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_versions_give_the_orders_as_of_any_request(spark, scratch):
+    """Order a is updated by request 13, deleted by 16 and made again by 19; b is made by 10 and updated by 13."""
+    rows = P.versions_of(P.replay_orders(P.replay_input(spark, _site(spark, scratch), POLICY)).events).filter("id IN ('a', 'b')").collect()
+    first, own = T0 - dt.timedelta(days=1), lambda seq: T0 + dt.timedelta(seconds=seq)
+    at = {9: {"a": ("new", first)}, 10: {"a": ("new", first), "b": ("new", own(10))}, 13: {"a": ("done", first), "b": (None, own(10))},
+          16: {"b": (None, own(10))}, 19: {"a": ("new", own(19)), "b": (None, own(10))}}
+    for seq in range(9, 30):
+        live = {r.id: (r.status, r.created_at) for r in rows if (r.from_seq or 0) <= seq and (r.to_seq is None or r.to_seq > seq)}
+        assert live == at[max(s for s in at if s <= seq)]
+    assert sorted((r.id, r.version, r.ended_by) for r in rows) == [("a", 1, "update"), ("a", 2, "delete"), ("a", 3, None), ("b", 1, "update"), ("b", 2, None)]
+    assert {json.loads(r.doc)["status"] for r in rows if r.from_seq == 13} == {"done", ""}

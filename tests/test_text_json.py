@@ -35,21 +35,21 @@ def test_parse_strict_accepts_exactly_one_value(spark):
 
 def test_js_number_follows_javascript(spark):
     docs = ['{"x":5}', '{"x":"4.5"}', '{"x":"4d"}', '{"x":true}', '{"x":null}', '{"x":""}', '{"x":" 0x5 "}',
-            '{"x":[3]}', '{"x":[1,2]}', '{"x":{}}', '{}', '{"x":"Infinity"}', '{"x":[]}']
+            '{"x":[3]}', '{"x":[1,2]}', '{"x":{}}', '{}', '{"x":"Infinity"}', '{"x":[]}', '{"x":[[3]]}', '{"x":[["4", 5]]}', '{"x":[true]}']
     df = spark.createDataFrame([(d,) for d in docs], "d string").select(
         F.try_variant_get(F.parse_json("d"), "$.x", "variant").alias("v"))
     got = [r[0] for r in df.select(js_number("v")).collect()]
-    expected = [5.0, 4.5, math.nan, 1.0, 0.0, 0.0, 5.0, 3.0, math.nan, math.nan, math.nan, math.inf, 0.0]
+    expected = [5.0, 4.5, math.nan, 1.0, 0.0, 0.0, 5.0, 3.0, math.nan, math.nan, math.nan, math.inf, 0.0, 3.0, math.nan, math.nan]
     for g, e in zip(got, expected):
         assert (math.isnan(g) and math.isnan(e)) or g == e
 
 
 def test_js_string_of_values(spark):
-    docs = ['{"x":7}', '{"x":1.5}', '{"x":false}', '{"x":{"a":1}}', '{"x":[1,"a",null]}', '{"x":"t"}', '{"x":1e2}']
+    docs = ['{"x":7}', '{"x":1.5}', '{"x":false}', '{"x":{"a":1}}', '{"x":[1,"a",null]}', '{"x":"t"}', '{"x":1e2}', '{"x":[1e2,[1e2,[null,[2]]]]}']
     df = spark.createDataFrame([(d,) for d in docs], "d string").select(
         F.try_variant_get(F.parse_json("d"), "$.x", "variant").alias("v"))
     got = [r[0] for r in df.select(js_string("v")).collect()]
-    assert got == ["7", "1.5", "false", "[object Object]", "1,a,", "t", "100"]
+    assert got == ["7", "1.5", "false", "[object Object]", "1,a,", "t", "100", "100,100,,2"]
 
 
 def test_js_number_text_forms(spark):
