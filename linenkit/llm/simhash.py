@@ -199,7 +199,7 @@ def first_of_each(docs: DataFrame, words: int = 4, distance: int = 4, id_column:
     """The rows of `docs` whose id is the smallest in its group of near-copies. Rows that share an id, null included, stay or go together."""
     groups = near_duplicates(docs, words, distance, id_column, text_column)
     first = groups.where(F.col("component_id").eqNullSafe(F.col(id_column))).select(F.col(id_column).alias("first_id")).distinct()
-    return docs.join(first, F.col(id_column).eqNullSafe(F.col("first_id")), "left_semi")
+    return docs.join(first, docs[id_column].eqNullSafe(first["first_id"]), "left_semi")
 
 
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:

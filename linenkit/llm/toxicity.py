@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linenkit.llm.tables import read, small_batches, text_of
+from linenkit.llm.tables import read, small_batches, stored, text_of
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that can be terms; they catch inflected forms. A whole word ends with END.
@@ -47,7 +47,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 50) -> np.nd
     return p
 
 
-def linear_fit(features: np.ndarray, p: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
+def linear_fit(features: np.ndarray, p: np.ndarray, penalty: float = 0.2, rounds: int = 30) -> np.ndarray:
     """Weights of a logistic regression on soft labels by Newton's method; the last one is the constant."""
     x = np.hstack([features, np.ones((len(features), 1))])
     w, ridge = np.zeros(x.shape[1]), penalty * np.eye(x.shape[1])
@@ -145,20 +145,28 @@ def _find_terms(rows: DataFrame) -> list[str]:
     return terms
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", id_column: str | None = None) -> ToxicityModel:
-    """Learns from about MAX_ROWS of the labelled rows, chosen by a hash of their id and text.
+def sampled(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> DataFrame:
+    """`text` and `label` (0 or 1) of about MAX_ROWS labelled documents, chosen by a hash of their ids.
 
-    With ids, copies of a text are chosen one by one; without, all of them or none, which can be far more than MAX_ROWS.
+    Ids are chosen from the labels alone, so texts are read once and only those chosen are kept. An id with several
+    labels is positive if one of them is; of several documents with one id, one is taken. Null ids and labels are left out.
+    """
+    known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(
+        F.max(label_column).cast("int").alias("label"))
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(max(known.count(), 1))) < MAX_ROWS)
+    texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+    return stored(texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"]).select("text", "label"), "labelled-texts")
+
+
+def fit(rows: DataFrame) -> ToxicityModel:
+    """Learns from the columns `text` and `label` (0 or 1), all of whose rows pass through the driver as numbers; see `sampled`.
 
-    Terms that set toxic rows apart become voters, beside voters on their number and density and the given
-    label as one more. The label model weighs all votes, and a linear classifier learns its verdicts from the
-    text alone. Rows without a label are left out; without any toxic row, every text scores 0.
+    Terms that set rows with label 1 apart become voters, beside voters on their number and density. The given
+    labels only tell where to begin: how accurate each voter is and how voters depend on each other follows from their
+    votes, and so does the probability that a row is toxic. A linear classifier then learns these probabilities
+    from the text alone, so single wrong labels don't mislead it. Without any toxic row, every text scores 0.
     """
-    small_batches(labelled.sparkSession)
-    key = F.xxhash64(*[F.col(c) for c in (id_column, text_column) if c])
-    rows = labelled.select(text_of(text_column).alias("text"), F.col(label_column).cast("int").alias("label"), key.alias("key")).where("label IN (0, 1)")
-    total = rows.count()
-    rows = rows.where(F.pmod("key", F.lit(max(total, 1))) < MAX_ROWS).drop("key")
+    small_batches(rows.sparkSession)
     terms = _find_terms(rows)
     if not terms:
         return ToxicityModel()
@@ -170,9 +178,9 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "tox
             yield pa.RecordBatch.from_arrays([pa.array(hits.tolist(), pa.list_(pa.float64())), pa.array(sizes), batch.column("label")],
                                              ["hits", "size", "label"])
 
-    table = rows.mapInArrow(run, "hits ARRAY<DOUBLE>, size DOUBLE, label INT").toPandas()
+    table = rows.select("text", "label").mapInArrow(run, "hits ARRAY<DOUBLE>, size DOUBLE, label INT").toPandas()
     hits, sizes, label = np.array(table["hits"].tolist()), table["size"].to_numpy(), table["label"].to_numpy()
-    p = label_model(np.column_stack([model.votes(hits, sizes), 2.0 * label - 1]), label)
+    p = label_model(model.votes(hits, sizes), label)
     return ToxicityModel(terms, linear_fit(model.features(hits, sizes), p))
 
 
@@ -200,8 +208,7 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"), id_column="doc_id")
+    return fit(sampled(docs, labels.where(~held_out())))
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -194,12 +194,28 @@ def test_short_passages_are_found_wherever_two_words_changed():
 def test_toxicity(spark, docs, nothing):
     rng = random.Random(3)
     text = lambda bad: " ".join(rng.choice(["river", "stone", "cloud", "garden", "window"]) for _ in range(40)) + (" grumblefoot nastywort" if bad else "")
-    labelled = spark.createDataFrame([(text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(None, 0), ("x", None)], "text STRING, toxic INT")
-    model = toxicity.fit(labelled)
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(400, None, 0), (401, "x", None), (None, "x", 1), (3, "a copy of an id", 0)]
+    labelled = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT")
+    learned = lambda rows: toxicity.fit(toxicity.sampled(labelled.drop("toxic"), rows.drop("text")))
+    model = learned(labelled)
     assert (model.scores([text(True) for _ in range(20)]) > 0.7).all() and (model.scores([text(False) for _ in range(20)] + [""]) < 0.3).all()
     scored = toxicity.with_toxicity(docs, model)
     assert scored.count() == len(ROWS) and dict(scored.dtypes)["score"] == "double"
-    assert toxicity.with_toxicity(nothing, toxicity.fit(labelled.where("toxic = 0"))).count() == 0
+    assert toxicity.with_toxicity(nothing, learned(labelled.where("toxic = 0"))).count() == 0
+
+
+def test_wrong_labels_are_seen_through(spark):
+    """A fifth of the labels are turned round. Texts are made up of common words and, if toxic, of two or three from a list."""
+    rng = random.Random(8)
+    rude = ["grumblefoot", "nastywort", "vilemonger", "sourgob", "muckbrain"]
+    truth = [rng.random() < 0.3 for _ in range(1500)]
+    texts = [" ".join(rng.choices(["river", "stone", "cloud", "garden", "window"], k=30) + (rng.sample(rude, rng.choice([2, 3])) if bad else []))
+             for bad in truth]
+    given = [bad != (rng.random() < 0.2) for bad in truth]
+    model = toxicity.fit(spark.createDataFrame([(t, int(g)) for t, g in zip(texts, given)], "text STRING, label INT"))
+    posterior = toxicity.label_model(model.votes(*model.counts(texts)), np.array(given))
+    wrong = lambda found: np.mean(np.array(found) != truth)
+    assert wrong(given) > 0.15 and wrong(posterior > 0.5) < 0.01 and wrong(model.scores(texts) > 0.5) < 0.01
 
 
 def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
