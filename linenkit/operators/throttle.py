@@ -60,6 +60,11 @@ def slice_bounds(df: DataFrame, order_col: str) -> Slices:
     return Slices(int(bounds["lo"]), width, slices)
 
 
+def key_text(key: Column) -> Column:
+    """A NULL key is a key of its own; the marker keeps it joinable."""
+    return F.coalesce(key.cast("string"), F.lit("\u0000"))
+
+
 def slice_of(order_col: str, slices: Slices) -> Column:
     return F.floor((F.col(order_col) - F.lit(slices.lo)) / F.lit(slices.width)).cast("long")
 
@@ -242,8 +247,7 @@ def rate_limit_with_state(hits: DataFrame, key: Column, order_cols: list[str], t
     earlier run, as a stream's micro-batches do; ``limiter_state`` turns the
     result into the state for the next run.
     """
-    # A NULL key is a key of its own; the marker keeps it joinable.
-    df = hits.withColumn("_key", F.coalesce(key.cast("string"), F.lit("\u0000"))).withColumn(
+    df = hits.withColumn("_key", key_text(key)).withColumn(
         "_raw_t", time_ms.cast("long")).withColumn(
         "_clear", F.coalesce(clear, F.lit(False)) if clear is not None else F.lit(False))
     if state is not None:
@@ -274,8 +278,7 @@ def rate_limit_with_state(hits: DataFrame, key: Column, order_cols: list[str], t
 
 def limiter_state(labelled: DataFrame, key: Column, order_cols: list[str], state: DataFrame | None) -> DataFrame:
     """Per-key limiter state after a labelled run, merged with keys the run did not touch."""
-    key_text = F.coalesce(key.cast("string"), F.lit("\u0000"))
-    after = labelled.select(key_text.alias("key"), F.struct(*order_cols).alias("_o"),
+    after = labelled.select(key_text(key).alias("key"), F.struct(*order_cols).alias("_o"),
                             F.struct(F.col("_after_count").alias("count"), F.col("_after_reset").alias("reset"),
                                      F.col("_after_t").alias("latest")).alias("_s"))
     new_state = after.groupBy("key").agg(F.max_by("_s", "_o").alias("_s")).select("key", "_s.*")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linenkit.functions.http import client_address, url_path
+from linenkit.functions.http import client_address, origin_ok, url_path
 from linenkit.operators import audit as A
 from linenkit.operators import intake as I
 from linenkit.operators import throttle as T
@@ -177,31 +177,46 @@ def request_rate_limit(spark: SparkSession, location: str) -> DataFrame:
     return labelled.select("seq", "client", "ok", "remaining", "retry_after")
 
 
-def login_throttle(spark: SparkSession, location: str) -> DataFrame:
-    """Decide admin login attempts: origin check, then a 10-per-10-minutes limiter per client
-    that a successful login clears."""
-    from linenkit.functions.http import origin_ok
-    log = read_logins(spark, location)
-    log = log.withColumn("client", client_address("client_ip", "forwarded_for"))
-    log = log.withColumn("origin_ok", origin_ok("origin", "url"))
-    forbidden = log.filter(~F.col("origin_ok")).select(
-        "seq", "client", F.lit("forbidden origin").alias("outcome"), F.lit(None).cast("int").alias("attempts_left"),
-        F.lit(0).alias("retry_after"))
-    hits = log.filter("origin_ok").select("seq", "ts", "client", "body_ok", "password_ok")
+def login_key() -> Column:
+    return F.concat(F.lit("login:"), F.col("client"))
+
+
+def _logins(log: DataFrame) -> DataFrame:
+    return log.withColumns({"client": client_address("client_ip", "forwarded_for"), "origin_ok": origin_ok("origin", "url")})
+
+
+def login_hits(log: DataFrame) -> DataFrame:
+    """Login attempts that use quota: those from the site's own origin, with ``success`` for a right password."""
     success = F.col("body_ok") & F.coalesce(F.col("password_ok"), F.lit(False))
-    limit, window = T.LOGIN_LIMIT
-    bounds = T.slice_bounds(read_table(spark, location, "login_attempts").select("seq"), "seq")
-    labelled = T.rate_limit(hits, F.concat(F.lit("login:"), F.col("client")), ["seq"], F.unix_millis("ts"),
-                            limit, window, clear=success, bounds=bounds)
+    return _logins(log).filter("origin_ok").select("seq", "ts", "client", "body_ok", "password_ok", success.alias("success"))
+
+
+def forbidden_logins(log: DataFrame) -> DataFrame:
+    """The decisions on attempts from other origins."""
+    return _logins(log).filter(~F.col("origin_ok")).select(
+        "seq", "client", F.lit("forbidden origin").alias("outcome"), F.lit(None).cast("int").alias("attempts_left"),
+        F.lit(0).cast("int").alias("retry_after"))
+
+
+def login_decisions(labelled: DataFrame) -> DataFrame:
+    """The decisions on attempts that the limiter has labelled."""
     outcome = (F.when(~F.col("ok"), F.lit("too many attempts"))
                .when(~F.col("body_ok"), F.lit("invalid body"))
                .when(~F.coalesce(F.col("password_ok"), F.lit(False)), F.lit("invalid password"))
                .otherwise(F.lit("ok")))
-    decided = labelled.select(
+    return labelled.select(
         "seq", "client", outcome.alias("outcome"),
         F.when(outcome == "invalid password", F.col("remaining")).cast("int").alias("attempts_left"),
         F.when(~F.col("ok"), F.col("retry_after")).otherwise(F.lit(0)).cast("int").alias("retry_after"))
-    return decided.unionByName(forbidden.withColumn("retry_after", F.col("retry_after").cast("int")))
+
+
+def login_throttle(spark: SparkSession, location: str) -> DataFrame:
+    """Decide admin login attempts: origin check, then a 10-per-10-minutes limiter per client
+    that a successful login clears."""
+    log = read_logins(spark, location)
+    bounds = T.slice_bounds(read_table(spark, location, "login_attempts").select("seq"), "seq")
+    labelled = T.rate_limit(login_hits(log), login_key(), ["seq"], F.unix_millis("ts"), *T.LOGIN_LIMIT, clear=F.col("success"), bounds=bounds)
+    return login_decisions(labelled).unionByName(forbidden_logins(log))
 
 
 def admin_change_logins(spark: SparkSession, location: str, policy: A.AccessPolicy = SITE_POLICY) -> DataFrame:
