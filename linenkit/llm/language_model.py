@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +17,15 @@ from linenkit.llm.tables import read, small_batches, stored, text_of
 
 #: The token that ends a text; no word is empty.
 END = b""
-#: Words with an output of their own, and buckets that all other words share by their first two bytes.
-WORDS, BUCKETS = 192, 64
-#: Words whose counts every task knows; those of rarer words are joined.
+#: A word has vectors of its own if it occurs at least the square root of all tokens, divided by this, times.
+#: So the model's vocabulary grows with the corpus, about as that root.
+RARITY = 50
+#: The most frequent words are outputs of the first softmax themselves; all words without vectors share buckets by their first two bytes.
+HEAD, BUCKETS = 64, 32
+#: Words whose counts every task knows, beside all words with vectors; those of rarer words are joined.
 COMMON_WORDS = 200_000
-SIZE, BEFORE, NOISE = 16, 3, 64
-BATCH, RATE = 2048, 0.1
+SIZE, BEFORE, NOISE = 16, 3, 48
+BATCH, RATE, START = 2048, 0.1, 1.0
 #: Share of the training texts in each round; a round's tasks start from the mean of the round before.
 ROUNDS = (0.05, 1.0)
 
@@ -32,123 +35,151 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+@dataclass
+class Vocabulary:
+    """Common words by falling count, how many of them have vectors, and how the rest is spread over buckets.
+
+    Units are the words with vectors, then the buckets. A first softmax chooses among the HEAD most frequent words, groups of
+    words of like frequency and the buckets; a second one chooses a group's word, so no token is compared with all words.
+    """
+
+    words: list[bytes]
+    counts: np.ndarray
+    own: int
+    bucket_counts: np.ndarray
+    bucket_words: np.ndarray
+
+    def __post_init__(self):
+        self.place = {word: i for i, word in enumerate(self.words)}
+        self.head = min(HEAD, self.own)
+        self.members = self.own - self.head
+        self.width = max(1, int(2 * np.sqrt(self.members)))
+        groups = -(-self.members // self.width)
+        self.units = np.array([i if i < self.own else self.bucket(w) for i, w in enumerate(self.words)], np.int64)
+        self.outputs = np.concatenate([np.arange(self.head), self.head + np.arange(self.members) // self.width,
+                                       self.head + groups + np.arange(BUCKETS)])
+        counts = np.concatenate([self.counts[:self.own], self.bucket_counts]) + 1.0
+        self.shares = np.bincount(self.outputs, counts) / counts.sum()
+        self.member_shares = counts[self.head:self.own] / max(1.0, counts[self.head:self.own].sum())
+
+    def bucket(self, word: bytes) -> int:
+        return self.own + zlib.crc32(word[:2]) % BUCKETS
+
+    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's unit and place among the common words, or -1."""
+        get = self.place.get
+        place = np.array([get(word, -1) for word in words])
+        units = self.units[place] if len(self.words) else np.zeros(len(words), np.int64)
+        rare = np.flatnonzero(place < 0)
+        units[rare] = [self.bucket(words[i]) for i in rare.tolist()]
+        return units, place
+
+
 @dataclass
 class LogBilinear:
-    """Predicts a token's class from the `BEFORE` classes before it and the mean of all before it in the text.
+    """Predicts a token's unit from the `BEFORE` units before it and the mean of all before it in the text.
 
-    The last row of `inputs` stands for the space before a text.
+    The last row of `inputs` stands for the space before a text, the last column of `outputs` and `members` is a bias. `mix`
+    weighs the places before a token and, in its last row, the mean.
     """
 
     inputs: np.ndarray
     outputs: np.ndarray
-    bias: np.ndarray
-    places: np.ndarray
-    history: np.ndarray
+    members: np.ndarray
+    mix: np.ndarray
 
     @classmethod
-    def start(cls, shares: np.ndarray) -> LogBilinear:
+    def start(cls, vocabulary: Vocabulary) -> LogBilinear:
         rng = np.random.default_rng(0)
-        draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        return cls(draw(len(shares) + 1, SIZE), draw(len(shares), SIZE), np.log(shares).astype(np.float32),
-                   np.full((BEFORE, SIZE), 0.5, np.float32), np.full(SIZE, 0.5, np.float32))
+        draw = lambda rows: rng.normal(0, 0.1, (rows, SIZE)).astype(np.float32)
+        biased = lambda shares: np.column_stack([draw(len(shares)), np.log(shares).astype(np.float32)])
+        return cls(draw(len(vocabulary.outputs) + 1), biased(vocabulary.shares), biased(vocabulary.member_shares),
+                   np.full((BEFORE + 1, SIZE), 0.5, np.float32))
 
     def parts(self) -> list[np.ndarray]:
-        return [self.inputs, self.outputs, self.bias, self.places, self.history]
+        return [self.inputs, self.outputs, self.members, self.mix]
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parts()])
-
-    def like(self, flat: np.ndarray) -> LogBilinear:
-        ends = np.cumsum([p.size for p in self.parts()])
-        return LogBilinear(*(x.reshape(p.shape).astype(np.float32) for x, p in zip(np.split(flat, ends[:-1]), self.parts())))
-
-    def context(self, classes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The classes before each token, and the mean input of its text so far. `place`: tokens before it in its text."""
-        before = np.full((BEFORE, len(classes)), len(self.inputs) - 1)
+    def context(self, units: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The units before each token, and the mean input of its text so far. `place`: tokens before it in its text."""
+        before = np.full((BEFORE, len(units)), len(self.inputs) - 1)
         for i, row in enumerate(before, 1):
-            row[i:] = classes[:-i]
+            row[i:] = units[:-i]
             row[place < i] = len(self.inputs) - 1
-        total = np.zeros((SIZE, len(classes) + 1))
-        np.cumsum(self.inputs.T[:, classes], axis=1, dtype=np.float64, out=total[:, 1:])
+        total = np.zeros((SIZE, len(units) + 1))
+        np.cumsum(self.inputs[units].T, axis=1, dtype=np.float64, out=total[:, 1:])
         starts = np.flatnonzero(place == 0)
-        mean = total[:, :-1] - np.repeat(total[:, starts], np.diff(np.append(starts, len(classes))), axis=1)
+        mean = total[:, :-1] - np.repeat(total[:, starts], np.diff(np.append(starts, len(units))), axis=1)
         mean /= np.maximum(place, 1)
         return before, np.ascontiguousarray(mean.T, dtype=np.float32)
 
     def hidden(self, before: np.ndarray, mean: np.ndarray) -> np.ndarray:
-        return sum(self.inputs[b] * p for b, p in zip(before, self.places)) + mean * self.history
-
-    def log_probabilities(self, classes: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each token's class probability, over all classes one."""
-        before, mean = self.context(classes, place)
-        out = np.empty(len(classes))
-        step, ones = 256, np.ones(len(self.bias), np.float32)  # so few rows of scores stay in a core's own cache
-        for a in range(0, len(classes), step):
-            scores = self.hidden(before[:, a:a + step], mean[a:a + step]) @ self.outputs.T
-            scores += self.bias
-            own, top = scores[np.arange(len(scores)), classes[a:a + step]], scores.max()
-            if top > 30:  # else no sum can overflow
-                scores -= scores.max(axis=1, keepdims=True)
-                own = scores[np.arange(len(scores)), classes[a:a + step]]
-            out[a:a + step] = own - np.log(np.exp(scores, out=scores) @ ones)
+        """What the context says, with a last column of ones for the bias."""
+        out = np.ones((len(mean), SIZE + 1), np.float32)
+        out[:, :-1] = sum(self.inputs[b] * m for b, m in zip(before, self.mix)) + mean * self.mix[-1]
         return out
 
-    def train(self, classes: np.ndarray, place: np.ndarray, shares: np.ndarray, sums: list[np.ndarray], rng: np.random.Generator) -> None:
+    def log_probabilities(self, units: np.ndarray, place: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+        """Natural logarithm of each token's unit's probability, over all units one."""
+        hidden, out = self.hidden(*self.context(units, place)), np.empty(len(units))
+        step, outputs = 256, vocabulary.outputs[units]  # so few rows of scores stay in a core's own cache
+        for a in range(0, len(units), step):
+            out[a:a + step] = _log_softmax(hidden[a:a + step], self.outputs, outputs[a:a + step])
+        inside = np.flatnonzero((units >= vocabulary.head) & (units < vocabulary.own))
+        inside = inside[np.argsort(outputs[inside], kind="stable")]
+        member = units[inside] - vocabulary.head
+        ends = np.flatnonzero(np.diff(member // vocabulary.width, append=-1)) + 1
+        for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
+            first = member[a] // vocabulary.width * vocabulary.width
+            out[inside[a:b]] += _log_softmax(hidden[inside[a:b]], self.members[first:first + vocabulary.width], member[a:b] - first)
+        return out
+
+    def train(self, units: np.ndarray, place: np.ndarray, vocabulary: Vocabulary, sums: list[np.ndarray], rng: np.random.Generator) -> None:
         """One pass of noise-contrastive estimation: tell each token from NOISE ones drawn by frequency. `sums`: squared gradients so far."""
-        before, mean = self.context(classes, place)
-        log_noise = np.log(NOISE * shares).astype(np.float32)
-        sigmoid = lambda x: 0.5 * np.tanh(0.5 * x) + 0.5
-        for a in range(0, len(classes), BATCH):
-            near, far, true = before[:, a:a + BATCH], mean[a:a + BATCH], classes[a:a + BATCH]
+        before, mean = self.context(units, place)
+        for a in range(0, len(units), BATCH):
+            near, far, true = before[:, a:a + BATCH], mean[a:a + BATCH], units[a:a + BATCH]
             hidden = self.hidden(near, far)
-            noise = rng.choice(len(shares), NOISE, p=shares)
-            off_true = sigmoid((hidden * self.outputs[true]).sum(axis=1) + self.bias[true] - log_noise[true]) - 1
-            off_noise = sigmoid(hidden @ self.outputs[noise].T + self.bias[noise] - log_noise[noise])
-            to_hidden = off_true[:, None] * self.outputs[true] + off_noise @ self.outputs[noise]
-            outputs, bias = _scatter(true, off_true[:, None] * hidden, len(shares)), np.bincount(true, off_true, len(shares))
-            np.add.at(outputs, noise, off_noise.T @ hidden)
-            np.add.at(bias, noise, off_noise.sum(axis=0))
-            inputs = _scatter(near.ravel(), (to_hidden * self.places[:, None]).reshape(-1, SIZE), len(self.inputs))
-            places = np.stack([(to_hidden * self.inputs[b]).sum(axis=0) for b in near])
-            for part, total, step in zip(self.parts(), sums, (inputs, outputs, bias, places, (to_hidden * far).sum(axis=0))):
-                step = step / len(true)
-                total += step * step
-                part -= (RATE * step / np.sqrt(total + 1e-8)).astype(np.float32)
-
-
-def _scatter(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sums of `values` by row number."""
-    cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
-    return np.bincount(cells, values.ravel(), size * SIZE).reshape(size, SIZE)
-
-
-@dataclass
-class Vocabulary:
-    """Common words by falling count, and how the rest is spread over buckets."""
-
-    words: list[bytes]
-    counts: np.ndarray
-    bucket_counts: np.ndarray
-    bucket_words: np.ndarray
-
-    def __post_init__(self):
-        self.place = {word: i for i, word in enumerate(self.words)}
-        self.own = min(WORDS, len(self.words))
-        self.classes = np.array([i if i < self.own else self.own + zlib.crc32(w[:2]) % BUCKETS for i, w in enumerate(self.words)], np.int64)
-
-    def shares(self) -> np.ndarray:
-        """How frequent each class is, none of them impossible."""
-        counts = np.concatenate([self.counts[:self.own], self.bucket_counts]) + 1.0
-        return counts / counts.sum()
-
-    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class and place among the common words, or -1."""
-        get = self.place.get
-        place = np.array([get(word, -1) for word in words])
-        classes = self.classes[place] if len(self.words) else np.zeros(len(words), np.int64)
-        rare = np.flatnonzero(place < 0)
-        classes[rare] = [self.own + zlib.crc32(words[i][:2]) % BUCKETS for i in rare.tolist()]
-        return classes, place
+            to_hidden = _contrast(self.outputs, sums[1], hidden, vocabulary.outputs[true], vocabulary.shares, rng)
+            inside = np.flatnonzero((true >= vocabulary.head) & (true < vocabulary.own))
+            if len(inside):
+                to_hidden[inside] += _contrast(self.members, sums[2], hidden[inside], true[inside] - vocabulary.head, vocabulary.member_shares, rng)
+            mix = np.stack([*((to_hidden * self.inputs[b]).sum(axis=0) for b in near), (to_hidden * far).sum(axis=0)])
+            _descend(self.inputs, sums[0], near.ravel(), (to_hidden * self.mix[:-1, None]).reshape(-1, SIZE))
+            _descend(self.mix, sums[3], np.arange(BEFORE + 1), mix)
+
+
+def _log_softmax(hidden: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores = hidden @ vectors.T
+    if scores.max() > 30:  # else no sum can overflow
+        scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), chosen]
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(len(vectors), np.float32))
+
+
+def _contrast(vectors: np.ndarray, sums: np.ndarray, hidden: np.ndarray, true: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Moves the vectors of true outputs and of noise apart; returns the gradient of `hidden` without its bias."""
+    noise = rng.choice(len(shares), NOISE, p=shares)
+    log_noise = np.log(NOISE * shares[np.concatenate([true, noise])]).astype(np.float32)
+    sigmoid = lambda x: 0.5 * np.tanh(0.5 * x) + 0.5
+    right, wrong = vectors[true], vectors[noise]
+    off_right = sigmoid(np.einsum("ij,ij->i", hidden, right) - log_noise[:len(true)]) - 1
+    off_wrong = sigmoid(hidden @ wrong.T - log_noise[len(true):])
+    to_hidden = off_right[:, None] * right + off_wrong @ wrong
+    _descend(vectors, sums, np.concatenate([true, noise]), np.concatenate([off_right[:, None] * hidden, off_wrong.T @ hidden]))
+    return to_hidden[:, :-1]
+
+
+def _descend(part: np.ndarray, sums: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    """A step against the gradient of the given rows, which may repeat; the more a row has moved, the shorter."""
+    order, slot, width = np.arange(len(rows)), np.empty(len(part), np.int64), part.shape[1]
+    slot[rows] = order  # one of a row's places wins, and stands for all of them
+    winner = slot[rows]
+    kept = winner == order
+    found, at = rows[kept], (np.cumsum(kept) - 1)[winner]
+    step = np.bincount((at[:, None] * width + np.arange(width)).ravel(), gradient.ravel(), len(found) * width).reshape(-1, width)
+    total = sums[found] + step * step
+    sums[found] = total
+    part[found] -= (RATE * step / np.sqrt(total + START)).astype(np.float32)
 
 
 def _texts_by_size(batches: Iterator[pa.RecordBatch], words: int = 20_000) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -188,38 +219,48 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _vocabulary(counts: DataFrame) -> Vocabulary:
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    words, n = [bytes(w) for w in common["word"].to_pylist()], common["n"].to_numpy()
-    own = counts.sparkSession.createDataFrame([(w,) for w in words[:WORDS]], "word BINARY")
+def _vocabulary(counts: DataFrame, total: int) -> Vocabulary:
+    frequent = F.col("n") >= np.sqrt(total) / RARITY
+    own = counts.where(frequent).count()
+    common = counts.orderBy(F.desc("n"), "word").limit(max(own, COMMON_WORDS)).toArrow()
     buckets = np.zeros((2, BUCKETS))
-    for row in (counts.join(own, "word", "left_anti").groupBy((F.crc32(F.substring("word", 1, 2)) % BUCKETS).alias("bucket"))
+    for row in (counts.where(~frequent).groupBy((F.crc32(F.substring("word", 1, 2)) % BUCKETS).alias("bucket"))
                 .agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()):
         buckets[:, row.bucket] = row.n, row.words
-    return Vocabulary(words, n, *buckets)
+    return Vocabulary([bytes(w) for w in common["word"].to_pylist()], common["n"].to_numpy(), own, *buckets)
+
 
+def fit(texts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> LogBilinear:
+    """Trains on all of `texts`: each task on its own. A vector of the model is the mean of the tasks' vectors, weighted by how much each learned about it.
 
-def fit(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Trains on all of `texts`: each task on its own, and the mean of their weights, by tokens seen, is the model."""
-    spark, shares = texts.sparkSession, vocabulary.shares()
-    model, known = LogBilinear.start(shares), spark.sparkContext.broadcast(vocabulary)
+    A task returns only the vectors of words that it met, so what is shuffled grows with the texts, not with tasks times words.
+    """
+    context, model = texts.sparkSession.sparkContext, LogBilinear.start(vocabulary.value)
+    names = [f"v{i}" for i in range(SIZE + 1)]
     for share in ROUNDS:
-        def run(batches: Iterator[pa.RecordBatch], start: LogBilinear = model) -> Iterator[pa.RecordBatch]:
-            own, sums = start.like(start.flat()), [np.zeros(p.shape) for p in start.parts()]
-            rng, seen = np.random.default_rng(TaskContext.get().partitionId()), 0
+        start = context.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch], start: Broadcast[LogBilinear] = start) -> Iterator[pa.RecordBatch]:
+            own = LogBilinear(*(part.copy() for part in start.value.parts()))
+            sums = [np.zeros(part.shape, np.float32) for part in own.parts()]
+            rng = np.random.default_rng(TaskContext.get().partitionId())
             for _, group in _texts_by_size(batches):
-                classes, _ = known.value.read([word for words in group for word in words])
-                own.train(classes, _places(group), shares, sums, rng)
-                seen += len(classes)
-            if seen:
-                flat = own.flat().astype(float)
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tolist()])], ["seen", "weights"])
+                units, _ = vocabulary.value.read([word for words in group for word in words])
+                own.train(units, _places(group), vocabulary.value, sums, rng)
+            for number, (part, total) in enumerate(zip(own.parts(), sums)):
+                learned = total.sum(axis=1)
+                rows = np.flatnonzero(learned)
+                values = np.zeros((SIZE + 1, len(rows)), np.float32)
+                values[:part.shape[1]] = part[rows].T
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), number)), pa.array(rows), pa.array(learned[rows]), *map(pa.array, values)],
+                                                 ["part", "at", "learned", *names])
 
         rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(1000)) < int(1000 * share))
-        means = (rows.mapInArrow(run, "seen BIGINT, weights ARRAY<DOUBLE>").select("seen", F.posexplode("weights").alias("at", "weight"))
-                 .groupBy("at").agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight")).toPandas())
-        if len(means):
-            model = model.like(means.sort_values("at")["weight"].to_numpy())
+        means = (rows.mapInArrow(run, "part BIGINT, at BIGINT, learned FLOAT, " + ", ".join(f"{name} FLOAT" for name in names)).groupBy("part", "at")
+                 .agg(*((F.sum(F.col(name) * F.col("learned")) / F.sum("learned")).cast("float").alias(name) for name in names)).toArrow())
+        number, at, values = means["part"].to_numpy(), means["at"].to_numpy(), np.column_stack([means[name].to_numpy() for name in names])
+        for i, part in enumerate(model.parts()):
+            part[at[number == i]] = values[number == i, :part.shape[1]]
     return model
 
 
@@ -227,8 +268,8 @@ def score(docs: DataFrame, training: Column, id_column: str = "doc_id", text_col
     """Scores of every text after learning from the rows that meet the condition `training`.
 
     Columns: `id_column`, n_tokens, n_known (tokens that training texts have), train_tokens, base_score (log10
-    probability by smoothed word counts) and score (by the neural model). The model gives each of
-    the WORDS most frequent words a class, and each bucket of other words; within a bucket, words count by their
+    probability by smoothed word counts) and score (by the neural model). The model has vectors for every word that is
+    frequent enough (see RARITY), and for buckets of all others; within a bucket, words count by their
     frequency, with room for one unknown word. Null texts are empty and hold the end alone. Rows
     with repeated or null ids are scored one by one; null counts as not meeting the condition.
     """
@@ -237,9 +278,8 @@ def score(docs: DataFrame, training: Column, id_column: str = "doc_id", text_col
     learn = rows.where("training").select("text")
     counts = stored(count_words(learn), "word-counts")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    vocabulary = _vocabulary(counts)
-    model = fit(learn, vocabulary)
-    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    known = docs.sparkSession.sparkContext.broadcast(_vocabulary(counts, total))
+    trained = docs.sparkSession.sparkContext.broadcast(fit(learn, known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = known.value
@@ -248,11 +288,11 @@ def score(docs: DataFrame, training: Column, id_column: str = "doc_id", text_col
         key = TaskContext.get().partitionId() << 33
         for batch, group in _texts_by_size(batches):
             words = [word for text in group for word in text]
-            classes, place = vocabulary.read(words)
+            units, place = vocabulary.read(words)
             starts = np.cumsum([0, *(len(t) for t in group)])
             common = place >= 0
             logs = np.append(log_count, 0.0)[place]
-            neural = model.log_probabilities(classes, _places(group)) / np.log(10) - in_bucket[classes] + np.where(classes >= vocabulary.own, logs, 0)
+            neural = trained.value.log_probabilities(units, _places(group), vocabulary) / np.log(10) - in_bucket[units] + np.where(units >= vocabulary.own, logs, 0)
             rare = [[words[i] for i in (np.flatnonzero(~common[a:b]) + a).tolist()] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
             add = lambda values: pa.array(np.add.reduceat(values, starts[:-1]))
             yield pa.RecordBatch.from_arrays(

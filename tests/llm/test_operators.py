@@ -3,7 +3,6 @@
 import itertools
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -274,8 +273,23 @@ def test_language_model(docs, nothing):
 
 
 def test_model_probabilities_sum_to_one():
-    vocabulary = language_model.Vocabulary([b"the", b"", b"rare"], np.array([9, 5, 1]), np.ones(language_model.BUCKETS), np.ones(language_model.BUCKETS))
-    model = language_model.LogBilinear.start(vocabulary.shares())
-    n = len(vocabulary.shares())
-    last = [model.log_probabilities(np.array([0, 1, c]), np.arange(3))[2] for c in range(n)]
-    assert np.exp(last).sum() == pytest.approx(1, abs=1e-4) and zlib.crc32(b"") == 0
+    words, rng = [b"w%d" % i for i in range(200)], np.random.default_rng(0)
+    vocabulary = language_model.Vocabulary(words, np.arange(300, 100, -1), 190, np.ones(language_model.BUCKETS), np.ones(language_model.BUCKETS))
+    model = language_model.LogBilinear.start(vocabulary)
+    sums = [np.zeros(part.shape) for part in model.parts()]
+    # Made-up text in which each word tells the next.
+    text, place = np.tile(np.arange(190), 40), np.arange(190 * 40)
+    before = model.log_probabilities(text, place, vocabulary).mean()
+    for _ in range(5):
+        model.train(text, place, vocabulary, sums, rng)
+    assert model.log_probabilities(text, place, vocabulary).mean() > before + 1
+    last = [model.log_probabilities(np.array([0, 1, unit]), np.arange(3), vocabulary)[2] for unit in range(len(vocabulary.outputs))]
+    assert np.exp(last).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_words_with_vectors_grow_with_the_corpus(spark):
+    own = []
+    for size in (100, 10_000):
+        counts = spark.createDataFrame([(b"w%d" % i, 1 + size // (i + 1)) for i in range(size)], "word BINARY, n BIGINT")
+        own.append(language_model._vocabulary(counts, 10_000 * size).own)
+    assert 0 < own[0] < own[1]
