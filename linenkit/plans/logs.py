@@ -238,6 +238,25 @@ def admin_change_logins(spark: SparkSession, location: str, policy: A.AccessPoli
                          F.coalesce(age <= SESSION_SECONDS * 1_000_000, F.lit(False)).alias("explained"))
 
 
+def guessed_logins(spark: SparkSession, location: str) -> DataFrame:
+    """Each successful admin login with the failed guesses that led to it and the admin changes it explains, to spot break-ins.
+
+    Guesses are the client's attempts since its login before: ``failures`` with a wrong password, ``blocked`` ones beyond
+    the attempt limit; ``guessing_since`` is the earliest time among both.
+    """
+    attempts = login_throttle(spark, location).select("seq", "client", "outcome").join(read_logins(spark, location).select("seq", "ts"), "seq")
+    is_login, failed, blocked = (F.col("outcome") == outcome for outcome in ("ok", "invalid password", "too many attempts"))
+    attempts = attempts.withColumn("_login", F.when(is_login, F.col("seq")))
+    bounds = T.slice_bounds(read_table(spark, location, "login_attempts").select("seq"), "seq")
+    # A client's attempts after one login, up to and with the next, share the login before them.
+    led = T.prefix_max_before(attempts, ["client"], ["seq"], "_login", "_before", bounds).groupBy("client", "_before").agg(
+        F.max("_login").alias("seq"), F.max(F.when(is_login, F.col("ts"))).alias("ts"), F.count_if(failed).alias("failures"),
+        F.count_if(blocked).alias("blocked"), F.min(F.when(failed | blocked, F.col("ts"))).alias("guessing_since")).filter(F.col("seq").isNotNull())
+    changes = admin_change_logins(spark, location).filter("explained").groupBy(F.col("login_seq").alias("seq")).agg(F.count(F.lit(1)).alias("changes"))
+    return led.join(changes, "seq", "left").select("seq", "client", "ts", "failures", "blocked", "guessing_since",
+                                                   F.coalesce("changes", F.lit(0)).cast("long").alias("changes"))
+
+
 def _parsed_posts(spark: SparkSession, location: str, path: str) -> DataFrame:
     """Parsed POSTs of one route, copies included."""
     log = logged_rows(spark, location)

@@ -84,6 +84,7 @@ EXPECTED = {
     logs.unauthorized_admin_attempts: [(DAY, "c1", 8, 3), (DAY, "c2", 1, 1)],
     logs.cross_origin_cookie_writes: [(8, "c1", "https://other.example", "valid", False)],
     logs.admin_change_logins: [(2, "order delete", "c1", 0, True), (6, "feedback moderate", "c1", 0, True)],
+    logs.guessed_logins: [(0, "c1", T0, 0, 0, None, 2)],
     logs.photo_lookup: [(9, "f1", 1, "ok", B), (10, "f2", 0, "not found", None), (11, "f2", 0, "ok", A), (12, "f1", None, "bad request", None)],
     logs.feed_page_sizes: [(13, "2.9", 2, 1)],
     replay.order_change_log: [(1, 0, "update", "o1", "done", "5"), (1, 1, "insert", "o9", None, None), (1, 2, "update", "o9", "x", None),
