@@ -61,6 +61,7 @@ class Vocabulary:
         counts = np.concatenate([self.counts[:self.own], self.bucket_counts]) + 1.0
         self.shares = np.bincount(self.outputs, counts) / counts.sum()
         self.member_shares = counts[self.head:self.own] / max(1.0, counts[self.head:self.own].sum())
+        self.output_sums, self.member_sums = np.cumsum(self.shares), np.cumsum(self.member_shares)
 
     def bucket(self, word: bytes) -> int:
         return self.own + zlib.crc32(word[:2]) % BUCKETS
@@ -139,10 +140,11 @@ class LogBilinear:
         for a in range(0, len(units), BATCH):
             near, far, true = before[:, a:a + BATCH], mean[a:a + BATCH], units[a:a + BATCH]
             hidden = self.hidden(near, far)
-            to_hidden = _contrast(self.outputs, sums[1], hidden, vocabulary.outputs[true], vocabulary.shares, rng)
+            to_hidden = _contrast(self.outputs, sums[1], hidden, vocabulary.outputs[true], vocabulary.shares, vocabulary.output_sums, rng)
             inside = np.flatnonzero((true >= vocabulary.head) & (true < vocabulary.own))
             if len(inside):
-                to_hidden[inside] += _contrast(self.members, sums[2], hidden[inside], true[inside] - vocabulary.head, vocabulary.member_shares, rng)
+                to_hidden[inside] += _contrast(self.members, sums[2], hidden[inside], true[inside] - vocabulary.head, vocabulary.member_shares,
+                                               vocabulary.member_sums, rng)
             mix = np.stack([*((to_hidden * self.inputs[b]).sum(axis=0) for b in near), (to_hidden * far).sum(axis=0)])
             _descend(self.inputs, sums[0], near.ravel(), (to_hidden * self.mix[:-1, None]).reshape(-1, SIZE))
             _descend(self.mix, sums[3], np.arange(BEFORE + 1), mix)
@@ -156,9 +158,10 @@ def _log_softmax(hidden: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) ->
     return own - np.log(np.exp(scores, out=scores) @ np.ones(len(vectors), np.float32))
 
 
-def _contrast(vectors: np.ndarray, sums: np.ndarray, hidden: np.ndarray, true: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _contrast(vectors: np.ndarray, sums: np.ndarray, hidden: np.ndarray, true: np.ndarray, shares: np.ndarray, share_sums: np.ndarray,
+              rng: np.random.Generator) -> np.ndarray:
     """Moves the vectors of true outputs and of noise apart; returns the gradient of `hidden` without its bias."""
-    noise = rng.choice(len(shares), NOISE, p=shares)
+    noise = np.minimum(np.searchsorted(share_sums, rng.random(NOISE), side="right"), len(shares) - 1)  # the last sum may fall short of one
     log_noise = np.log(NOISE * shares[np.concatenate([true, noise])]).astype(np.float32)
     sigmoid = lambda x: 0.5 * np.tanh(0.5 * x) + 0.5
     right, wrong = vectors[true], vectors[noise]
