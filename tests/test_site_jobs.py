@@ -158,7 +158,7 @@ def test_plans_hold_no_key_and_shuffle_no_body(spark, site):
         assert steps and not any("body" in line or "parsed" in line for line in steps), job.__name__
 
 
-@pytest.mark.parametrize("job", [replay.intake_rejections_daily])
+@pytest.mark.parametrize("job", [replay.intake_rejections_daily, replay.log_replay])
 def test_reports_over_several_tables_prepare_the_log_once(spark, site, monkeypatch, job):
     prepare, read = replay.enriched_log, []
     monkeypatch.setattr(replay, "enriched_log", lambda *args: read.append(args) or prepare(*args))
